@@ -50,9 +50,15 @@ def round_half_even(x: ColumnLike, digits: int = 0) -> Column:
 
 
 def ratio(num: ColumnLike, den: ColumnLike, digits: int | None = None, scale: float = 1.0) -> Column:
-    """``scale * num / den``, null when ``den`` is 0 or null, optionally rounded half to even."""
-    value = F.try_divide(col(num).cast("double") * scale, col(den).cast("double"))
-    return value if digits is None else round_half_even(value, digits)
+    """``scale * num / den``, null when ``den`` is 0 or null, optionally rounded half to even.
+
+    The numerator is scaled before dividing, so that for integer inputs an exact half such as
+    100 * 1 / 40 = 2.5 is represented exactly and rounds to the even neighbour.
+    """
+    if digits is None:
+        return F.try_divide(col(num).cast("double") * scale, col(den).cast("double"))
+    factor = 10.0**digits
+    return F.rint(F.try_divide(col(num).cast("double") * (scale * factor), col(den).cast("double"))) / factor
 
 
 def lifetime_days(ts: ColumnLike, first_ts: ColumnLike) -> Column:

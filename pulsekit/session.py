@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import uuid
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -42,12 +42,16 @@ def local_session(app_name: str = "pulsekit", cores: int = 8, shuffle_partitions
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set to a fresh temp folder only when unset."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+
+    Only when neither is set — a local session, as in tests — a fresh folder is taken.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = os.path.join("/tmp", f"pulsekit-checkpoints-{uuid.uuid4().hex[:8]}")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        path = tempfile.mkdtemp(prefix="pulsekit-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+    if path.startswith("file:"):
+        path = path[len("file:"):]
     return path
 
 

@@ -16,8 +16,8 @@ from pulsekit.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("pulsekit-tests", cores=4, shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pulsekit-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pulsekit-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

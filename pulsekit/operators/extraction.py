@@ -16,10 +16,12 @@ content is never text and never markup.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -186,4 +188,6 @@ def extract(pages: DataFrame, fields: dict[str, Select], keep: list[str]) -> Dat
                     cols.append(pa.array([(p[j][0] if p[j] else None) for p in parsed], type=arrow_types[j]))
             yield pa.RecordBatch.from_arrays(cols, names=[*keep, *names])
 
+    # The parser travels with the task by value, so workers need no installed copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return pages.select(*keep, "html").mapInArrow(run, out_schema)

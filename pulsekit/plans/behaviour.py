@@ -19,7 +19,7 @@ from pulsekit.functions.expressions import parse_timestamp, ratio, round_to_seco
 from pulsekit.operators.funnels import funnel
 from pulsekit.operators.sequences import ordered_steps, sessionize
 from pulsekit.operators.significance import pearson, proportion_ztest
-from pulsekit.session import output_dir
+from pulsekit.session import materialize, output_dir
 from pulsekit.sources.sinks import read_delimited_export, write_delimited
 from pulsekit.sources.tables import read_table
 
@@ -378,20 +378,25 @@ def session_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_summary(session_table(sessionize_events(prepared_events(spark, tables_dir))))
 
 
+def _stored_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Path steps from a stored copy of the sessionized log (the step numbering reads it twice)."""
+    return path_steps(materialize(sessionize_events(prepared_events(spark, tables_dir))))
+
+
 def path_steps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return path_steps(sessionize_events(prepared_events(spark, tables_dir)))
+    return _stored_steps(spark, tables_dir)
 
 
 def step_depth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return step_depth(path_steps(sessionize_events(prepared_events(spark, tables_dir))))
+    return step_depth(_stored_steps(spark, tables_dir))
 
 
 def path_nodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return path_nodes(path_steps(sessionize_events(prepared_events(spark, tables_dir))))
+    return path_nodes(_stored_steps(spark, tables_dir))
 
 
 def path_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    steps = path_steps(sessionize_events(prepared_events(spark, tables_dir)))
+    steps = materialize(_stored_steps(spark, tables_dir))
     return path_flows(steps, path_nodes(steps))
 
 

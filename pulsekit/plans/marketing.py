@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pulsekit.functions.expressions import lifetime_days, month_start, parse_timestamp, ratio, week_start
-from pulsekit.session import output_dir
+from pulsekit.session import materialize, output_dir
 from pulsekit.sources.sinks import replace_partitions
 from pulsekit.sources.tables import read_table
 
@@ -463,8 +463,9 @@ def _typed(spark, tables_dir):
 
 
 def _profiles(spark, tables_dir):
+    """Profiles (stored once: cohort jobs read them several times), typed visits, purchases, costs."""
     v, p, c = _typed(spark, tables_dir)
-    return user_profiles(v, p, c), v, p, c
+    return materialize(user_profiles(v, p, c)), v, p, c
 
 
 def marketing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -490,7 +491,8 @@ def marketing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _profiles(spark, tables_dir)[0]
+    v, p, c = _typed(spark, tables_dir)
+    return user_profiles(v, p, c)
 
 
 def payer_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: instants are interpreted in UTC, and adaptive execution is on so
 # that shuffle partition counts, join strategies and skewed partitions are re-planned at run time.
@@ -62,3 +62,14 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "pulsekit", *parts)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the stored copy.
+
+    Used where a job reads one intermediate result several times: each reader scans the stored
+    rows instead of recomputing (and reshuffling) the whole lineage, and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -375,7 +375,8 @@ def session_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_summary(session_table(sessionize_events(prepared_events(spark, tables_dir))))
+    """The summary reads the session table twice (per-user medians and the totals): store it once."""
+    return session_summary(materialize(session_table(sessionize_events(prepared_events(spark, tables_dir)))))
 
 
 def _stored_steps(spark: SparkSession, tables_dir: str) -> DataFrame:

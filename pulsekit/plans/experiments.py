@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.operators.funnels import first_times, funnel_counts, with_funnel_shares
 from pulsekit.operators.significance import proportion_ztest
-from pulsekit.session import output_dir
+from pulsekit.session import materialize, output_dir
 from pulsekit.sources.tables import read_table
 
 CONTROLS = (246, 247)
@@ -174,12 +174,12 @@ def arm_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aab_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepared = prepare_experiment(_raw(spark, tables_dir))
+    prepared = materialize(prepare_experiment(_raw(spark, tables_dir)))
     return aab_test(prepared, arm_funnel(prepared))
 
 
 def experiment_event_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_shares(prepare_experiment(_raw(spark, tables_dir)))
+    return event_shares(materialize(prepare_experiment(_raw(spark, tables_dir))))
 
 
 # ---------------------------------------------------------------------------------------------

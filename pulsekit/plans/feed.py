@@ -189,8 +189,13 @@ def daily_slices_path(spark: SparkSession) -> str:
 
 
 def load_daily_slices(slices: DataFrame, path: str) -> None:
-    """Write slices as ``event_date`` partitions; a rerun replaces each written day as a whole."""
-    replace_partitions(slices.select(*DAILY_SLICES_SCHEMA.fieldNames()), path, ["event_date"])
+    """Write slices as ``event_date`` partitions; a rerun replaces each written day as a whole.
+
+    A day's slices are a few hundred rows at most (one per dimension value), so rows are first
+    gathered by day: one file per partition instead of one per task and day.
+    """
+    rows = slices.select(*DAILY_SLICES_SCHEMA.fieldNames()).repartition("event_date")
+    replace_partitions(rows, path, ["event_date"])
 
 
 # ---------------------------------------------------------------------------------------------

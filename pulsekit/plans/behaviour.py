@@ -17,7 +17,9 @@ from pyspark.sql.window import Window
 
 from pulsekit.functions.expressions import parse_timestamp, ratio, round_to_second
 from pulsekit.operators.funnels import funnel
+from pulsekit.operators.relational import collapse_categories
 from pulsekit.operators.sequences import ordered_steps, sessionize
+from pulsekit.operators.windows import share_of_total
 from pulsekit.operators.significance import pearson, proportion_ztest
 from pulsekit.session import materialize, output_dir
 from pulsekit.sources.sinks import read_delimited_export, write_delimited
@@ -47,13 +49,7 @@ SEGMENT_COMPARISONS = [("tips_show", "tips_click"), ("search", "photos_show")]
 
 def merge_event_names(name, aliases: dict[str, str] = NAME_ALIASES, containing: dict[str, str] = COLLAPSE_CONTAINING):
     """Exact aliases first, then any name containing a fragment becomes that fragment's label."""
-    c = F.col(name) if isinstance(name, str) else name
-    out = None
-    for src, dst in aliases.items():
-        out = (F.when(c == src, F.lit(dst)) if out is None else out.when(c == src, F.lit(dst)))
-    for frag, label in containing.items():
-        out = (F.when(c.contains(frag), F.lit(label)) if out is None else out.when(c.contains(frag), F.lit(label)))
-    return c if out is None else out.otherwise(c)
+    return collapse_categories(name, containing, exact=aliases)
 
 
 def prepare_app_events(events: DataFrame, sources: DataFrame) -> DataFrame:
@@ -195,15 +191,8 @@ def path_flows(steps: DataFrame, nodes: DataFrame, max_step: int = 5, min_count:
         (F.col("step") - 1).alias("step"), F.col("event_name").alias("target"), F.col("node_id").alias("target_node")
     )
     kept = links.join(src, ["step", "source"]).join(tgt, ["step", "target"])
-    w = Window.partitionBy("step", "source")
-    return kept.select(
-        "step",
-        "source",
-        "target",
-        "source_node",
-        "target_node",
-        "count",
-        (100.0 * F.col("count") / F.sum("count").over(w)).alias("pct"),
+    return share_of_total(kept, "count", ["step", "source"], name="pct").select(
+        "step", "source", "target", "source_node", "target_node", "count", "pct"
     )
 
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pulsekit.functions.expressions import lifetime_days, month_start, parse_timestamp, ratio, week_start
+from pulsekit.operators.relational import mark_exists
+from pulsekit.operators.windows import rolling_mean_expr
 from pulsekit.session import materialize, output_dir
-from pulsekit.sources.sinks import replace_partitions
 from pulsekit.sources.tables import read_table
 
 VISIT_TIME_FORMAT = "d.M.yyyy H:mm"
@@ -112,12 +113,11 @@ def user_profiles(visits: DataFrame, purchases: DataFrame, costs: DataFrame) ->
         first_non_null("device", "session_start").alias("device"),
         first_non_null("region", "session_start").alias("region"),
     )
-    payers = purchases.select("user_id").distinct().withColumn("payer", F.lit(True))
-    profiles = (
-        firsts.withColumn("dt", F.to_date("first_ts"))
-        .withColumn("month", month_start("first_ts"))
-        .join(payers, "user_id", "left")
-        .withColumn("payer", F.coalesce(F.col("payer"), F.lit(False)))
+    profiles = mark_exists(
+        firsts.withColumn("dt", F.to_date("first_ts")).withColumn("month", month_start("first_ts")),
+        purchases,
+        "user_id",
+        "payer",
     )
     acquired = profiles.groupBy("dt", "channel").agg(F.count(F.lit(1)).alias("_users"))
     share = acquired.join(costs, ["dt", "channel"]).select(
@@ -336,15 +336,11 @@ def cohort_trend(
     dates = bounds.select(F.explode(F.sequence("lo", "hi")).alias("dt"))
     groups = users.select(dim).distinct()
     grid = _dense(groups, dates)
-    w = Window.partitionBy(dim).orderBy("dt").rowsBetween(-(window - 1), 0)
     filled = grid.join(daily, [dim, "dt"], "left").withColumn(
         f"ltv_{last}", F.col("_rev").cast("double") / F.col("_n")
     )
     return filled.select(
-        dim,
-        "dt",
-        f"ltv_{last}",
-        F.when(F.count(f"ltv_{last}").over(w) == window, F.avg(f"ltv_{last}").over(w)).alias("ltv_smoothed"),
+        dim, "dt", f"ltv_{last}", rolling_mean_expr(f"ltv_{last}", dim, "dt", window).alias("ltv_smoothed")
     )
 
 

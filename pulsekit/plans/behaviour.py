@@ -239,6 +239,16 @@ def action_conversion(prepared: DataFrame, target: str = TARGET) -> DataFrame:
     )
 
 
+def source_conversion(prepared: DataFrame, target: str = TARGET) -> DataFrame:
+    """Per install source: users, users who ever did the target, and the percentage (1 decimal)."""
+    per_user = prepared.groupBy("user_id", "source").agg(F.bool_or(F.col("event_name") == target).alias("_conv"))
+    return (
+        per_user.groupBy("source")
+        .agg(F.count(F.lit(1)).alias("users"), F.count_if("_conv").alias("converters"))
+        .select("source", "users", "converters", ratio("converters", "users", 1, 100.0).alias("pct"))
+    )
+
+
 def user_event_profile(prepared: DataFrame, names: list[str], target: str = TARGET) -> DataFrame:
     """One row per user: row count of each event in ``names`` (0 when absent) and a 0/1 target flag."""
     return prepared.groupBy("user_id").agg(
@@ -402,6 +412,10 @@ def action_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return action_conversion(prepared_events(spark, tables_dir))
 
 
+def source_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return source_conversion(prepared_events(spark, tables_dir))
+
+
 def event_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_correlation(prepared_events(spark, tables_dir))
 
@@ -596,3 +610,10 @@ SELECT comparison, segment, count(*) AS users, count(*) FILTER (WHERE conv) AS c
        count(*) FILTER (WHERE conv) * 1.0 / count(*) AS rate
 FROM s GROUP BY comparison, segment
 """
+
+SOURCE_CONVERSION_SQL = f"""
+WITH p AS ({PREPARED_SQL}), u AS (SELECT user_id, source, bool_or(event_name = 'contacts_show') AS conv FROM p GROUP BY ALL)
+SELECT source, count(*) AS users, count(*) FILTER (WHERE conv) AS converters,
+       round_even(count(*) FILTER (WHERE conv) * 1000.0 / count(*), 0) / 10 AS pct
+FROM u GROUP BY source
+"""

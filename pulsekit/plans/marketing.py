@@ -537,6 +537,27 @@ def cohort_roi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roi(profiles, p, OBSERVATION_DATE, HORIZON_DAYS, ["channel"])
 
 
+def _paid_roi(spark, tables_dir, dim):
+    profiles, _, p, _ = _profiles(spark, tables_dir)
+    return roi(paid_profiles(profiles), p, OBSERVATION_DATE, HORIZON_DAYS, [dim])
+
+
+def cohort_roi_by_device_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROI by lifetime day per first-touch device, paid users only."""
+    return _paid_roi(spark, tables_dir, "device")
+
+
+def cohort_roi_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROI by lifetime day per first-touch region, paid users only."""
+    return _paid_roi(spark, tables_dir, "region")
+
+
+def cohort_conversion_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative conversion by lifetime day per first-touch channel."""
+    profiles, _, p, _ = _profiles(spark, tables_dir)
+    return conversion(profiles, p, OBSERVATION_DATE, HORIZON_DAYS, ["channel"])
+
+
 def cohort_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles, _, p, _ = _profiles(spark, tables_dir)
     return cohort_trend(profiles, p, OBSERVATION_DATE, HORIZON_DAYS)
@@ -756,3 +777,39 @@ SELECT channel, cohort_size, cac, CAST(rev AS DOUBLE) / cohort_size AS ltv_13,
        nact * 1.0 / cohort_size AS retention_13
 FROM s WHERE cac > 0
 """
+
+
+def _roi_by_sql(dim: str) -> str:
+    return f"""WITH {_TYPED},
+cc AS (SELECT * FROM co WHERE channel IS NOT NULL AND channel <> 'organic' AND {dim} IS NOT NULL),
+r AS (
+  SELECT cc.{dim} AS g, greatest({_LT.format(t='p.event_dt')}, 0) AS lt,
+         CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10)) AS rev
+  FROM cc JOIN p ON cc.user_id = p.user_id
+),
+s AS (SELECT {dim} AS g, count(*) AS cohort_size, avg(acquisition_cost) AS cac FROM cc GROUP BY 1 HAVING avg(acquisition_cost) <> 0),
+gr AS (SELECT * FROM s {_GRID}),
+l AS (
+  SELECT g, cohort_size, cac, lifetime,
+         CAST(coalesce((SELECT sum(rev) FROM r WHERE r.g = gr.g AND r.lt <= gr.lifetime), 0) AS DOUBLE) / cohort_size AS ltv
+  FROM gr
+)
+SELECT g AS {dim}, cohort_size, cac, lifetime, ltv, ltv / cac AS roi FROM l
+"""
+
+
+COHORT_ROI_BY_DEVICE_SQL = _roi_by_sql("device")
+COHORT_ROI_BY_REGION_SQL = _roi_by_sql("region")
+
+COHORT_CONVERSION_BY_CHANNEL_SQL = f"""WITH {_TYPED},
+cc AS (SELECT * FROM co WHERE channel IS NOT NULL),
+fb AS (
+  SELECT cc.user_id, cc.channel, greatest({_LT.format(t='min(p.event_dt)')}, 0) AS lt
+  FROM cc JOIN p ON cc.user_id = p.user_id GROUP BY cc.user_id, cc.channel, cc.first_ts
+),
+s AS (SELECT channel, count(*) AS cohort_size FROM cc GROUP BY channel),
+g AS (SELECT * FROM s {_GRID})
+SELECT channel, cohort_size, lifetime,
+       (SELECT count(*) FROM fb WHERE fb.channel = g.channel AND fb.lt <= g.lifetime) * 1.0 / cohort_size AS conversion
+FROM g
+"""

@@ -24,6 +24,7 @@ CASES = [
     (b.converter_actions_job, b.CONVERTER_ACTIONS_SQL),
     (b.action_conversion_job, b.ACTION_CONVERSION_SQL),
     (b.behaviour_segments_job, b.BEHAVIOUR_SEGMENTS_SQL),
+    (b.source_conversion_job, b.SOURCE_CONVERSION_SQL),
     (b.sessions_export_job, b.SESSION_TABLE_SQL),
 ]
 

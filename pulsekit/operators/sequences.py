@@ -2,7 +2,7 @@
 
 A plain ``Window.partitionBy(user).orderBy(ts)`` sends all of a user's events to one task. For an
 automated account with a third of the log, that task is the whole job. These operators cut each
-key's timeline into fixed time chunks instead, so the windows run per (key, chunk):
+key's timeline into time chunks instead, so the windows run per (key, chunk):
 
 1. within a chunk: local row numbers, the previous / next value, local running sums;
 2. per chunk: a one-row summary (row count, first and last value, local sums) — a partial
@@ -12,6 +12,11 @@ key's timeline into fixed time chunks instead, so the windows run per (key, chun
 4. join the summaries back on (key, chunk) and combine.
 
 The result equals the single-window computation; only the work is spread over chunks.
+
+Chunk widths adapt to the data: keys whose busiest base chunk (an hour by default) holds more than
+``target_rows`` rows get a proportionally finer grain, down to a microsecond, so a chunk of any key
+holds about ``target_rows`` rows or fewer. Finding them is one partial aggregate over (key, time)
+columns; the list of such keys is at most (rows / target_rows) long.
 """
 
 from __future__ import annotations
@@ -21,10 +26,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 DEFAULT_CHUNK_SECONDS = 3600
-
-
-def _chunk(ts: str, chunk_seconds: int) -> Column:
-    return F.floor(F.unix_seconds(F.col(ts)) / chunk_seconds)
+DEFAULT_TARGET_ROWS = 1_000_000
+
+
+def with_chunks(df: DataFrame, keys: list[str], ts: str, chunk_seconds: int, target_rows: int | None) -> DataFrame:
+    """Add ``_chunk``: the row's time chunk, with a finer grain for keys whose chunks are too full."""
+    base_us = chunk_seconds * 1_000_000
+    t = F.unix_micros(F.col(ts))
+    if target_rows is None:
+        return df.withColumn("_chunk", F.floor(t / base_us))
+    peaks = (
+        df.groupBy(*keys, F.floor(t / base_us).alias("_base"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > target_rows)
+        .groupBy(*keys)
+        .agg(F.max("_n").alias("_peak"))
+    )
+    grains = peaks.select(*keys, F.greatest(F.lit(1), F.floor(F.lit(base_us * target_rows) / F.col("_peak"))).alias("_grain"))
+    out = df.join(grains, keys, "left")
+    return out.withColumn("_chunk", F.floor(t / F.coalesce(F.col("_grain"), F.lit(base_us)))).drop("_grain")
 
 
 def sessionize(
@@ -34,6 +54,7 @@ def sessionize(
     gap_seconds: int = 1800,
     session_col: str = "session_no",
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    target_rows: int | None = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Number each key's sessions from 1 in time order.
 
@@ -42,7 +63,7 @@ def sessionize(
     Rows with equal times are interchangeable, so ties need no further ordering.
     """
     gap_us = gap_seconds * 1_000_000
-    x = df.withColumn("_t", F.unix_micros(F.col(ts))).withColumn("_chunk", _chunk(ts, chunk_seconds))
+    x = with_chunks(df, [key], ts, chunk_seconds, target_rows).withColumn("_t", F.unix_micros(F.col(ts)))
     local = Window.partitionBy(key, "_chunk").orderBy("_t")
     x = x.withColumn("_prev", F.lag("_t").over(local))
     x = x.withColumn(
@@ -82,11 +103,12 @@ def ordered_steps(
     step_col: str = "step",
     next_col: str = "next_value",
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    target_rows: int | None = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """1-based position of each row within ``keys`` ordered by (``ts``, ``tiebreak``), and the next
     row's ``value`` (null for the last row of the group)."""
     order = [F.col(ts), F.col(tiebreak)]
-    x = df.withColumn("_chunk", _chunk(ts, chunk_seconds))
+    x = with_chunks(df, keys, ts, chunk_seconds, target_rows)
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     x = x.withColumn("_rn", F.row_number().over(local)).withColumn("_next_local", F.lead(value).over(local))
 

@@ -58,6 +58,8 @@ def test_sessions_across_chunks_match_single_window(spark):
         times.append(t)
     ev = _events(spark, [("hot", x, "e") for x in times] + [("other", t0, "e")])
     got = sorted((r.event_time, r.session_no) for r in sessionize(ev, "user_id", "event_time", 1800, chunk_seconds=600).where("user_id = 'hot'").collect())
+    fine = sorted((r.event_time, r.session_no) for r in sessionize(ev, "user_id", "event_time", 1800, chunk_seconds=86400, target_rows=2).where("user_id = 'hot'").collect())
+    assert fine == got
     expected, s, prev = [], 0, None
     for x in times:
         if prev is None or (x - prev).total_seconds() > 1800:
@@ -74,6 +76,8 @@ def test_steps_across_chunks(spark):
     got = sorted((r.step, r.event_name, r.next_value) for r in ordered_steps(ev, ["user_id", "session_no"], "event_time", "event_name", "event_name", chunk_seconds=900).collect())
     names = "abcabbcda"
     assert got == [(i + 1, n, names[i + 1] if i + 1 < len(names) else None) for i, n in enumerate(names)]
+    fine = sorted((r.step, r.event_name, r.next_value) for r in ordered_steps(ev, ["user_id", "session_no"], "event_time", "event_name", "event_name", chunk_seconds=86400, target_rows=2).collect())
+    assert fine == got
 
 
 def test_path_repeats_dropped(spark):

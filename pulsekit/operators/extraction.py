@@ -4,7 +4,9 @@ Spark's XPath functions need well-formed XML and fail on the unclosed tags and t
 that real fetches produce, so pages are parsed with the standard library's tolerant
 ``html.parser`` inside ``mapInArrow``: each task parses its own pages, one Arrow batch at a time,
 and every page is parsed once for all requested fields. Everything after parsing — fallbacks,
-cuts, pairing of lists, rejection rules — is ordinary Spark column expressions.
+cuts, pairing of lists, rejection rules — is ordinary Spark column expressions. Arrow batches are
+capped in bytes (``spark.sql.execution.arrow.maxBytesPerBatch``, 64 MB by default) as well as in
+rows, so a run of very long pages never puts more than that into one Python worker at once.
 
 A field is described by a ``Select``: an element condition (tag and/or one attribute token),
 an optional ancestor condition, which match to take, and whether to take the element's text or

@@ -102,3 +102,8 @@ def collapse_whitespace(c: ColumnLike) -> Column:
     """Collapse runs of white space (no-break space included) to one space and trim; empty gives null."""
     text = F.trim(F.regexp_replace(col(c), r"[\s ]+", " "))
     return F.when(text != "", text)
+
+
+def pair_lists(a: ColumnLike, b: ColumnLike, sep: str = " ") -> Column:
+    """Pair two arrays by position into ``a[i] + sep + b[i]`` (callers check the lengths match)."""
+    return F.zip_with(col(a), col(b), lambda x, y: F.concat_ws(sep, x, y))

@@ -110,6 +110,12 @@ def conditional_counts(df: DataFrame, keys: list[str], conds: dict[str, Column],
     return df.groupBy(*keys).agg(*aggs)
 
 
+def distinct_count(df: DataFrame, keys: list[str], col: str, approx: bool = False, lg_config_k: int = 12) -> DataFrame:
+    """Distinct ``col`` values per group; ``approx`` uses a mergeable HyperLogLog sketch instead."""
+    value = F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)) if approx else F.count_distinct(col)
+    return df.groupBy(*keys).agg(value.alias(f"{col}_distinct"))
+
+
 def collect_distinct(df: DataFrame, keys: list[str], col: str, alias: str | None = None) -> DataFrame:
     """Sorted distinct values of ``col`` per group (the group's values must fit in one row)."""
     return df.groupBy(*keys).agg(F.sort_array(F.collect_set(col)).alias(alias or f"{col}_values"))

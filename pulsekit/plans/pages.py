@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
+from pulsekit.functions.expressions import pair_lists
 from pulsekit.operators.extraction import Select, extract
 from pulsekit.session import output_dir
 from pulsekit.sources.sinks import write_delimited
@@ -100,7 +101,7 @@ def _place_fields(pages: DataFrame, fields: dict[str, Select]) -> DataFrame:
 def place_records(pages: DataFrame, fields: dict[str, Select] = PLACE_FIELDS) -> DataFrame:
     """One record per place page whose day and interval lists have equal length; hours paired by position."""
     found = _place_fields(pages, fields)
-    paired = F.zip_with("days", "intervals", lambda d, i: F.concat_ws(" ", d, i))
+    paired = pair_lists("days", "intervals")
     return found.where(F.size("days") == F.size("intervals")).select(
         "page_id",
         "url",

@@ -108,3 +108,23 @@ def test_pivot_and_conditional_counts(spark):
     ev = spark.createDataFrame([Row(d=1, u=1, a="like"), Row(d=1, u=1, a="like"), Row(d=1, u=2, a="view")])
     c = relational.conditional_counts(ev, ["d"], {"likes": F.col("a") == "like"}, distinct_of="u").collect()[0]
     assert c.likes == 1
+
+
+def test_hot_key_chunks_are_bounded(spark):
+    from pulsekit.operators.sequences import with_chunks
+
+    t0 = dt.datetime(2019, 10, 7)
+    hot = [Row(u="hot", t=t0 + dt.timedelta(seconds=s)) for s in range(0, 7200, 2)]
+    cold = [Row(u=f"c{i}", t=t0 + dt.timedelta(minutes=i)) for i in range(50)]
+    chunked = with_chunks(spark.createDataFrame(hot + cold), ["u"], "t", 3600, 100)
+    sizes = chunked.groupBy("u", "_chunk").count()
+    assert sizes.where("u = 'hot'").agg(F.max("count")).collect()[0][0] <= 100
+    assert sizes.where("u != 'hot'").agg(F.max("count")).collect()[0][0] == 1
+    assert chunked.count() == len(hot) + len(cold)
+
+
+def test_distinct_count_exact_and_sketch(spark):
+    df = spark.createDataFrame([Row(g=g, u=u) for g in ("a", "b") for u in range(40 if g == "a" else 7)] * 2)
+    exact = {r.g: r.u_distinct for r in relational.distinct_count(df, ["g"], "u").collect()}
+    approx = {r.g: r.u_distinct for r in relational.distinct_count(df, ["g"], "u", approx=True).collect()}
+    assert exact == {"a": 40, "b": 7} and approx == exact

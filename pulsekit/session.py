@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,11 +44,12 @@ def local_session(app_name: str = "pulsekit", cores: int = 8, shuffle_partitions
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    Only when neither is set — a local session, as in tests — a fresh folder is taken.
+    Only when neither is set — a local session, as in tests — a folder of this application under
+    the warehouse directory is taken, so stored intermediates never land on one machine's disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="pulsekit-checkpoints-")
+        path = output_dir(spark, "checkpoints", spark.sparkContext.applicationId)
         spark.sparkContext.setCheckpointDir(path)
     if path.startswith("file:"):
         path = path[len("file:"):]

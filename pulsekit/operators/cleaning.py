@@ -11,6 +11,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsekit.operators.quantiles import exact_median
+
 
 def snake_case(name: str) -> str:
     """``User Id``, ``userId`` and ``user.id`` become ``user_id``; ``NA_sales`` becomes ``na_sales``."""
@@ -54,7 +56,7 @@ def drop_missing(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def impute_median(df: DataFrame, col: str) -> DataFrame:
     """Fill nulls with the exact (interpolated) median of the column."""
-    median = df.select(F.median(col)).scalar()
+    median = exact_median(df, col).select("median").scalar()
     return df.withColumn(col, F.coalesce(F.col(col), median.cast(df.schema[col].dataType)))
 
 

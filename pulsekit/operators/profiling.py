@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.expressions import ratio
+from pulsekit.operators.quantiles import exact_quantiles, join_groups
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -17,13 +18,14 @@ QUARTILES = [0.25, 0.5, 0.75]
 def describe(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """n, mean, std, min, interpolated quartiles and max of each column over its non-null values.
 
-    Exact quartiles use ``percentile`` (a map of distinct values to counts, merged across
-    partitions); ``exact=False`` uses ``percentile_approx`` for columns with very many distinct values.
+    Exact quartiles come from ``exact_quantiles`` over all columns at once (the table melted to
+    (column, value) rows), which splits a column's values across tasks; ``exact=False`` uses
+    ``percentile_approx`` inside the one aggregate.
     """
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile(x, QUARTILES) if exact else F.percentile_approx(x, QUARTILES, accuracy)
+        q = F.lit(None).cast("array<double>") if exact else F.percentile_approx(x, QUARTILES, accuracy)
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -36,7 +38,16 @@ def describe(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int =
             ).alias(c)
         )
     wide = df.agg(*aggs)
-    return wide.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("d")).select(
+    long = wide.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("d"))
+    if exact:
+        melted = df.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("m")
+        ).select("m.*")
+        quart = exact_quantiles(melted, "v", QUARTILES, ["column_name"], name="q")
+        long = long.join(quart, F.col("d.column_name") == quart["column_name"], "left").select(
+            F.col("d").withField("q", quart["q"]).alias("d")
+        )
+    return long.select(
         "d.column_name",
         "d.n",
         "d.mean",
@@ -129,15 +140,16 @@ def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per key: n, interpolated quartiles, whiskers at the furthest values within 1.5 IQR, outliers.
 
     Rows are first reduced to (key, value, count) — a partial aggregate, so a key with many rows but
-    few distinct values stays small. Quartiles are frequency-weighted percentiles of that table;
-    whiskers and outliers come from one more aggregate after joining the per-key fences back. A
-    value lies outside the whiskers exactly when it lies outside the fences.
+    few distinct values stays small. Quartiles come from ``exact_quantiles`` (a key's values are
+    split across tasks); whiskers and outliers come from one more aggregate after joining the per-key
+    fences back. A value lies outside the whiskers exactly when it lies outside the fences.
     """
     x = F.col(value).cast("double")
     counts = df.where(x.isNotNull()).groupBy(key, x.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    quart = counts.groupBy(key).agg(
-        F.sum("_c").alias("n"), F.percentile(F.col("_v"), QUARTILES, F.col("_c")).alias("_q")
-    ).select(key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    sizes = counts.groupBy(key).agg(F.sum("_c").alias("n"))
+    quart = join_groups(sizes, exact_quantiles(df, value, QUARTILES, [key], name="_q"), [key]).select(
+        key, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
+    )
     fences = quart.select(
         key,
         "n",

@@ -2,19 +2,21 @@
 
 Spark's ``percentile`` (and ``median``) keep every distinct value of a group in one aggregation
 buffer, so a group holding a third of a large table is finished by one task. ``exact_quantiles``
-returns the same values (linear interpolation between the two neighbouring ranks) in steps that
-each split a hot group:
+returns the same values (linear interpolation between the two neighbouring ranks) without
+shuffling the column itself:
 
-1. count rows per (group, value): the shuffle is on the value too, so a hot group spreads;
-2. bracket each target rank with a ``percentile_approx`` sketch (bounded memory, partial
-   aggregation), widened by ``margin`` times its rank error, and count exactly how many rows lie
-   below and up to the bracket;
-3. sort only the distinct values inside the bracket (about ``2 * margin / accuracy`` of the
-   group) and read the two neighbouring ranks from running counts.
+1. bracket each target rank with a ``percentile_approx`` sketch per group (bounded memory,
+   partial aggregation), widened by ``margin`` times its documented rank error;
+2. count exactly, per group, the rows below and up to each bracket (partial aggregation again:
+   a few numbers per group leave each task);
+3. only rows inside a bracket (about ``2 * margin / accuracy`` of the group) are shuffled,
+   counted per distinct value and sorted, and the two neighbouring ranks are read from running
+   counts that start at the exact count below the bracket.
 
 Step 2 checks each bracket against the exact counts. A target whose bracket misses its ranks (a
-sketch outside its error bound) is resolved over the whole group instead, so the answer never
-depends on the sketch; it only decides how much is sorted.
+sketch outside its error bound) is resolved over its whole group instead, so the answer never
+depends on the sketch; the sketch only decides how much is sorted. The per-group tables joined to
+the rows have one row per group; without grouping that is a single row, which is broadcast.
 """
 
 from __future__ import annotations
@@ -28,13 +30,30 @@ from pyspark.sql.window import Window
 _GROUP = "_q_group"
 
 
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", broadcast: bool = False
+) -> DataFrame:
+    """Equi-join on group keys where null keys match each other, as ``groupBy`` groups them.
+
+    ``broadcast`` is for a right side of known small size (one row per group of a bounded set).
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    accuracy: int = 100000,
-    margin: float = 4.0,
+    accuracy: int = 10000,
+    margin: float = 2.0,
     name: str = "quantiles",
 ) -> DataFrame:
     """One row per group of ``by`` with ``name``: the exact quantiles of ``value`` at ``probs``.
@@ -55,7 +74,6 @@ def exact_quantiles(
     eps = margin / accuracy
 
     rows = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counted = rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
     edges = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
     sketch = rows.groupBy(*keys).agg(F.percentile_approx("_v", edges, accuracy).alias("_s"))
@@ -66,16 +84,16 @@ def exact_quantiles(
     def hi_edge(i):
         return F.col("_s")[k + i]
 
-    totals = (
-        counted.join(sketch, keys)
+    counts = (
+        join_groups(rows, sketch, keys, broadcast=grand)
         .groupBy(*keys)
         .agg(
-            F.sum("_c").alias("_n"),
-            F.first("_s").alias("_s"),
-            *[F.sum(F.when(F.col("_v") < lo_edge(i), F.col("_c")).otherwise(0)).alias(f"_below{i}") for i in range(k)],
-            *[F.sum(F.when(F.col("_v") <= hi_edge(i), F.col("_c")).otherwise(0)).alias(f"_upto{i}") for i in range(k)],
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.col("_v") < lo_edge(i)).alias(f"_below{i}") for i in range(k)],
+            *[F.count_if(F.col("_v") <= hi_edge(i)).alias(f"_upto{i}") for i in range(k)],
         )
     )
+    totals = join_groups(counts, sketch, keys, broadcast=grand)
 
     def pos(i):
         return F.lit(probs[i]) * (F.col("_n") - 1)
@@ -92,23 +110,31 @@ def exact_quantiles(
         F.array(*[F.when(bracket_holds(i), F.col(f"_below{i}")).otherwise(F.lit(0)) for i in range(k)]).alias("_base"),
     )
 
-    inside = counted.join(spec, keys).select(
-        *keys,
-        "_v",
-        "_c",
-        "_pos",
-        "_base",
-        F.explode(
-            F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (F.col("_a")[i] <= F.col("_v")) & (F.col("_v") <= F.col("_b")[i]))
-        ).alias("_i"),
+    inside = (
+        join_groups(rows, spec, keys, broadcast=grand)
+        .select(
+            *keys,
+            "_v",
+            "_pos",
+            "_base",
+            F.explode(
+                F.filter(
+                    F.sequence(F.lit(0), F.lit(k - 1)),
+                    lambda i: (F.col("_a")[i] <= F.col("_v")) & (F.col("_v") <= F.col("_b")[i]),
+                )
+            ).alias("_i"),
+        )
+        .select(*keys, "_i", "_v", F.col("_pos")[F.col("_i")].alias("_p"), F.col("_base")[F.col("_i")].alias("_b0"))
+        .groupBy(*keys, "_i", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"), F.first("_p").alias("_p"), F.first("_b0").alias("_b0"))
     )
     running = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = inside.select(
         *keys,
         "_i",
         "_v",
-        F.col("_pos")[F.col("_i")].alias("_p"),
-        (F.col("_base")[F.col("_i")] + F.sum("_c").over(running)).alias("_cum"),
+        "_p",
+        (F.col("_b0") + F.sum("_c").over(running)).alias("_cum"),
     )
     lower = F.floor("_p")
     upper = F.ceil("_p")

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from pulsekit.functions.expressions import parse_timestamp, ratio, round_to_second
 from pulsekit.operators.funnels import funnel
+from pulsekit.operators.quantiles import exact_median
 from pulsekit.operators.relational import collapse_categories
 from pulsekit.operators.sequences import ordered_steps, sessionize
 from pulsekit.operators.windows import share_of_total
@@ -83,6 +84,7 @@ def log_overview(prepared: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("event_time").alias("t0"), F.max("event_time").alias("t1")
     )
     event_types = prepared.select(F.count_distinct("event_name")).scalar()
+    median_per_user = exact_median(per_user, "n").select("median").scalar()
     return per_user.agg(
         F.sum("n").cast("long").alias("events"),
         event_types.alias("event_types"),
@@ -90,7 +92,7 @@ def log_overview(prepared: DataFrame) -> DataFrame:
         F.min("t0").alias("first_event"),
         F.max("t1").alias("last_event"),
         F.avg("n").alias("mean_events_per_user"),
-        F.median("n").cast("double").alias("median_events_per_user"),
+        median_per_user.alias("median_events_per_user"),
     )
 
 
@@ -141,14 +143,16 @@ def session_summary(table: DataFrame) -> DataFrame:
     per_user = (
         table.groupBy("user_id").agg(F.count_if(positive).alias("k")).where(F.col("k") > 0)
     )
-    median_sessions = per_user.select(F.median("k").cast("double")).scalar()
+    median_sessions = exact_median(per_user, "k").select("median").scalar()
+    median_duration = exact_median(table.where(positive), "duration_s").select("median").scalar()
+    median_events = exact_median(table, "events").select("median").scalar()
     return table.agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("duration_s") == 0).alias("zero_sessions"),
         F.avg(F.when(positive, F.col("duration_s"))).alias("mean_duration_s"),
-        F.median(F.when(positive, F.col("duration_s"))).cast("double").alias("median_duration_s"),
+        median_duration.alias("median_duration_s"),
         median_sessions.alias("median_sessions_per_user"),
-        F.median("events").cast("double").alias("median_events_per_session"),
+        median_events.alias("median_events_per_session"),
     )
 
 

@@ -17,6 +17,7 @@ def _rows():
         rows.append(("hot", float(rng.choice([1, 1, 1, 2, 3])) if rng.random() < 0.5 else rng.lognormvariate(3, 2)))
     rows += [("one", 5.0), ("two", -1.0), ("two", 3.0), ("nulls", None), ("nulls", None), ("mixed", None), ("mixed", 2.5)]
     rows += [("same", 4.0)] * 9
+    rows += [(None, 8.0), (None, 1.0), (None, None)]
     rows += [("neg", float(v)) for v in range(-50, 51)]
     return rows
 

@@ -31,6 +31,9 @@ OBSERVATION_DATE = "2019-11-01"
 HORIZON_DAYS = 14
 ALL_USERS = "All users"
 UNPAID_CHANNELS = ["organic"]
+# Region subsets whose paid channels the payback study examines on their own.
+US_REGIONS = ["United States"]
+EUROPE_REGIONS = ["France", "Germany", "UK"]
 
 
 def _date(value) -> dt.date:
@@ -552,6 +555,30 @@ def cohort_roi_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _paid_roi(spark, tables_dir, "region")
 
 
+def roi_by_channel_in_regions(
+    profiles: DataFrame, purchases: DataFrame, regions: list[str], observation_date=OBSERVATION_DATE, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """ROI by lifetime day per paid channel among users whose first-touch region is in ``regions``.
+
+    The region filter is on the profiles, before the cohort is formed, so cohort sizes, acquisition
+    cost and revenue all come from the subset's users only.
+    """
+    subset = paid_profiles(profiles).where(F.col("region").isin(list(regions)))
+    return roi(subset, purchases, observation_date, horizon_days, ["channel"])
+
+
+def cohort_roi_us_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid-channel ROI by lifetime day for United States users."""
+    profiles, _, p, _ = _profiles(spark, tables_dir)
+    return roi_by_channel_in_regions(profiles, p, US_REGIONS)
+
+
+def cohort_roi_europe_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid-channel ROI by lifetime day for users from the European regions of ``EUROPE_REGIONS``."""
+    profiles, _, p, _ = _profiles(spark, tables_dir)
+    return roi_by_channel_in_regions(profiles, p, EUROPE_REGIONS)
+
+
 def cohort_conversion_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative conversion by lifetime day per first-touch channel."""
     profiles, _, p, _ = _profiles(spark, tables_dir)
@@ -779,9 +806,10 @@ FROM s WHERE cac > 0
 """
 
 
-def _roi_by_sql(dim: str) -> str:
+def _roi_by_sql(dim: str, regions: list[str] | None = None) -> str:
+    in_regions = "" if regions is None else " AND region IN (" + ", ".join(f"'{r}'" for r in regions) + ")"
     return f"""WITH {_TYPED},
-cc AS (SELECT * FROM co WHERE channel IS NOT NULL AND channel <> 'organic' AND {dim} IS NOT NULL),
+cc AS (SELECT * FROM co WHERE channel IS NOT NULL AND channel <> 'organic' AND {dim} IS NOT NULL{in_regions}),
 r AS (
   SELECT cc.{dim} AS g, greatest({_LT.format(t='p.event_dt')}, 0) AS lt,
          CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10)) AS rev
@@ -800,6 +828,8 @@ SELECT g AS {dim}, cohort_size, cac, lifetime, ltv, ltv / cac AS roi FROM l
 
 COHORT_ROI_BY_DEVICE_SQL = _roi_by_sql("device")
 COHORT_ROI_BY_REGION_SQL = _roi_by_sql("region")
+COHORT_ROI_US_BY_CHANNEL_SQL = _roi_by_sql("channel", US_REGIONS)
+COHORT_ROI_EUROPE_BY_CHANNEL_SQL = _roi_by_sql("channel", EUROPE_REGIONS)
 
 COHORT_CONVERSION_BY_CHANNEL_SQL = f"""WITH {_TYPED},
 cc AS (SELECT * FROM co WHERE channel IS NOT NULL),

@@ -22,6 +22,8 @@ CASES = [
     (m.cohort_trend_job, m.COHORT_TREND_SQL),
     (m.cohort_roi_by_device_job, m.COHORT_ROI_BY_DEVICE_SQL),
     (m.cohort_roi_by_region_job, m.COHORT_ROI_BY_REGION_SQL),
+    (m.cohort_roi_us_by_channel_job, m.COHORT_ROI_US_BY_CHANNEL_SQL),
+    (m.cohort_roi_europe_by_channel_job, m.COHORT_ROI_EUROPE_BY_CHANNEL_SQL),
     (m.cohort_conversion_by_channel_job, m.COHORT_CONVERSION_BY_CHANNEL_SQL),
     (m.roi_breakdown_job, m.ROI_BREAKDOWN_SQL),
     (m.marketing_payback_report_job, m.MARKETING_PAYBACK_REPORT_SQL),

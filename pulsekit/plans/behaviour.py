@@ -144,8 +144,23 @@ def session_summary(table: DataFrame) -> DataFrame:
         table.groupBy("user_id").agg(F.count_if(positive).alias("k")).where(F.col("k") > 0)
     )
     median_sessions = exact_median(per_user, "k").select("median").scalar()
-    median_duration = exact_median(table.where(positive), "duration_s").select("median").scalar()
-    median_events = exact_median(table, "events").select("median").scalar()
+    # both session medians in one pass: sessions melted to (measure, value), durations of positive ones only
+    melted = table.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("duration_s").alias("m"), F.when(positive, F.col("duration_s")).cast("double").alias("v")),
+                F.struct(F.lit("events").alias("m"), F.col("events").cast("double").alias("v")),
+            )
+        ).alias("x")
+    ).select("x.*")
+    medians = exact_median(melted, "v", ["m"]).select(
+        F.struct(
+            F.max(F.when(F.col("m") == "duration_s", F.col("median"))).alias("duration_s"),
+            F.max(F.when(F.col("m") == "events", F.col("median"))).alias("events"),
+        )
+    ).scalar()
+    median_duration = medians["duration_s"]
+    median_events = medians["events"]
     return table.agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("duration_s") == 0).alias("zero_sessions"),

@@ -147,9 +147,13 @@ def exact_quantiles(
         F.when((lower == upper) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo"))
         .otherwise((upper - F.col("_p")) * F.col("_vlo") + (F.col("_p") - lower) * F.col("_vhi"))
     )
-    out = picked.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_i"), q.alias("_q")))).alias("_qs")
-    ).select(*keys, F.transform("_qs", lambda s: s["_q"]).alias(name))
+    if k == 1:
+        # one target: ``picked`` already has one row per group
+        out = picked.select(*keys, F.array(q).alias(name))
+    else:
+        out = picked.groupBy(*keys).agg(
+            F.array_sort(F.collect_list(F.struct(F.col("_i"), q.alias("_q")))).alias("_qs")
+        ).select(*keys, F.transform("_qs", lambda s: s["_q"]).alias(name))
     return out.drop(_GROUP) if grand else out
 
 

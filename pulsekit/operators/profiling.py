@@ -43,7 +43,7 @@ def describe(df: DataFrame, cols: list[str], exact: bool = True, accuracy: int =
         melted = df.select(
             F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("m")
         ).select("m.*")
-        quart = exact_quantiles(melted, "v", QUARTILES, ["column_name"], name="q")
+        quart = exact_quantiles(melted, "v", QUARTILES, ["column_name"], name="q", few_groups=True)
         long = long.join(quart, F.col("d.column_name") == quart["column_name"], "left").select(
             F.col("d").withField("q", quart["q"]).alias("d")
         )

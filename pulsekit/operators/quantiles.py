@@ -16,7 +16,8 @@ shuffling the column itself:
 Step 2 checks each bracket against the exact counts. A target whose bracket misses its ranks (a
 sketch outside its error bound) is resolved over its whole group instead, so the answer never
 depends on the sketch; the sketch only decides how much is sorted. The per-group tables joined to
-the rows have one row per group; without grouping that is a single row, which is broadcast.
+the rows have one row per group; without grouping that is a single row, which is broadcast (as
+are the tables of callers that declare few groups).
 """
 
 from __future__ import annotations
@@ -55,18 +56,24 @@ def exact_quantiles(
     accuracy: int = 10000,
     margin: float = 2.0,
     name: str = "quantiles",
+    few_groups: bool = False,
 ) -> DataFrame:
     """One row per group of ``by`` with ``name``: the exact quantiles of ``value`` at ``probs``.
 
     Nulls are ignored; a group without values has no row (join back with ``left`` to get null, as
     ``percentile`` gives). Values are compared as doubles and interpolated as ``percentile`` does:
     at position ``p * (n - 1)`` between the values of its floor and ceiling ranks.
+
+    ``few_groups`` states that the number of groups is small by construction (one per column of a
+    melted table, say): the per-group tables are then broadcast to the rows, as they are without
+    grouping. Otherwise adaptive execution chooses the join by the tables' measured size.
     """
     probs = [float(p) for p in probs]
     if not probs or any(p < 0.0 or p > 1.0 for p in probs):
         raise ValueError("probs must be a non-empty list of values in [0, 1]")
     keys = list(by)
     grand = not keys
+    small = grand or few_groups
     if grand:
         keys = [_GROUP]
         df = df.withColumn(_GROUP, F.lit(0))
@@ -85,7 +92,7 @@ def exact_quantiles(
         return F.col("_s")[k + i]
 
     counts = (
-        join_groups(rows, sketch, keys, broadcast=grand)
+        join_groups(rows, sketch, keys, broadcast=small)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -93,7 +100,7 @@ def exact_quantiles(
             *[F.count_if(F.col("_v") <= hi_edge(i)).alias(f"_upto{i}") for i in range(k)],
         )
     )
-    totals = join_groups(counts, sketch, keys, broadcast=grand)
+    totals = join_groups(counts, sketch, keys, broadcast=small)
 
     def pos(i):
         return F.lit(probs[i]) * (F.col("_n") - 1)
@@ -111,7 +118,7 @@ def exact_quantiles(
     )
 
     inside = (
-        join_groups(rows, spec, keys, broadcast=grand)
+        join_groups(rows, spec, keys, broadcast=small)
         .select(
             *keys,
             "_v",

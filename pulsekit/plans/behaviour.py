@@ -153,7 +153,7 @@ def session_summary(table: DataFrame) -> DataFrame:
             )
         ).alias("x")
     ).select("x.*")
-    medians = exact_median(melted, "v", ["m"]).select(
+    medians = exact_median(melted, "v", ["m"], few_groups=True).select(
         F.struct(
             F.max(F.when(F.col("m") == "duration_s", F.col("median"))).alias("duration_s"),
             F.max(F.when(F.col("m") == "events", F.col("median"))).alias("events"),

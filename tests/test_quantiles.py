@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulsekit.operators.quantiles import exact_median, exact_quantiles
@@ -35,10 +36,14 @@ def _close(a, b):
     return len(a) == len(b) and all(abs(x - y) <= 1e-9 * max(1.0, abs(y)) for x, y in zip(a, b))
 
 
-def test_grouped_quantiles_equal_percentile(spark):
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_grouped_quantiles_equal_percentile(spark, few_groups):
     df = spark.createDataFrame(_rows(), "g string, v double")
     want = _expected(df, PROBS, ["g"])
-    got = {(r.g,): r.quantiles for r in exact_quantiles(df, "v", PROBS, ["g"], accuracy=200).collect()}
+    got = {
+        (r.g,): r.quantiles
+        for r in exact_quantiles(df, "v", PROBS, ["g"], accuracy=200, few_groups=few_groups).collect()
+    }
     assert set(got) == {k for k, v in want.items() if v is not None}
     for key, q in got.items():
         assert _close(q, want[key]), (key, q, want[key])

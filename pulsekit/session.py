@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,32 +44,33 @@ def local_session(app_name: str = "pulsekit", cores: int = 8, shuffle_partitions
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    Only when neither is set — a local session, as in tests — a folder of this application under
-    the warehouse directory is taken, so stored intermediates never land on one machine's disk.
+    Only a local session may leave both unset; it gets a folder of this application under the
+    warehouse directory. A cluster session without the setting is refused, because each executor
+    would write to its own disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = output_dir(spark, "checkpoints", spark.sparkContext.applicationId)
-        spark.sparkContext.setCheckpointDir(path)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    return path or output_dir(spark, "checkpoints", spark.sparkContext.applicationId)
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs under the session's warehouse directory (shared storage on a cluster)."""
+    """A folder for job outputs under the session's warehouse directory, which must be shared storage."""
     root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "pulsekit", *parts)
+    unset = root.startswith(("file:", "/")) and root.rstrip("/").endswith("/spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.sql.warehouse.dir and spark.checkpoint.dir to folders that all executors share")
+    return "/".join([root.rstrip("/"), "pulsekit", *parts])
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the stored copy.
+    """Write ``df`` once as Parquet to the shared checkpoint folder and continue from the stored copy.
 
-    Used where a job reads one intermediate result several times: each reader scans the stored
-    rows instead of recomputing (and reshuffling) the whole lineage, and a lost executor costs a
-    re-read, not a recomputation.
+    Used where a job reads one intermediate result several times: each reader scans only the columns
+    and row groups it needs instead of recomputing the lineage, and a lost executor costs a re-read.
+    Every copy gets a new folder, which is deleted when the application ends.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/pulsekit-stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

@@ -21,8 +21,9 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _ASCII = np.arange(256)
 LOWER = np.where((_ASCII >= 65) & (_ASCII <= 90), _ASCII + 32, _ASCII).astype(np.uint8)
 WHITESPACE = (_ASCII == 32) | ((_ASCII >= 9) & (_ASCII <= 13))
-# Everything in ASCII but letters; bytes of multi-byte characters count as letters.
+# Everything in ASCII but letters (and digits); bytes of multi-byte characters count as letters.
 NOT_LETTERS = (_ASCII < 128) & ~(((_ASCII >= 65) & (_ASCII <= 90)) | ((_ASCII >= 97) & (_ASCII <= 122)))
+NOT_WORDS = NOT_LETTERS & ~((_ASCII >= 48) & (_ASCII <= 57))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -89,10 +90,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) ->
     return starts, ends
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span of bytes: spans with equal bytes, and practically only those, are equal.
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes or of 64-bit values: equal spans, and practically only those, agree.
 
-    The spans must be in order and must not overlap. They are hashed in pieces of bounded size.
+    Starts and ends must both rise. The spans are hashed in pieces of bounded size.
     """
     out = np.empty(len(starts), np.uint64)
     done = 0
@@ -102,7 +103,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         high = ends[upto - 1]
         up, down = _Powers.of(int(high - low))
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[low:high]] * up, out=sums[1:])
+        part = values[low:high]
+        np.cumsum((_BYTE_VALUES[part] if part.dtype == np.uint8 else part) * up, out=sums[1:])
         begin = starts[done:upto] - low
         out[done:upto] = mix((sums[ends[done:upto] - low] - sums[begin]) * down[begin])
         done = upto

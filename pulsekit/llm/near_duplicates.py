@@ -110,9 +110,10 @@ def _shared_tables(nodes: DataFrame) -> DataFrame:
     band hashes are formed; most documents without near copies form none.
     """
     halves = nodes.select("node", F.col("n_shingles").alias("size"), F.posexplode("halves").alias("band", "half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+    # Counts are stored before they are joined back: the joins then shuffle both sides and can split hot keys.
+    shared = materialize(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"))
     band = lambda test: F.collect_list(F.when(test, F.col("half")))
-    keys = (
+    keys = materialize(
         halves.join(shared, "half")
         .groupBy("node", "size")
         .agg(band(F.col("band") < GROUPS).alias("left"), band(F.col("band") >= GROUPS).alias("right"))
@@ -120,7 +121,7 @@ def _shared_tables(nodes: DataFrame) -> DataFrame:
         .select("node", "size", "l", F.explode("right").alias("r"))
         .select(F.xxhash64("l", "r").alias("key"), "node", "size")
     )
-    tables = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).where("members > 1")
+    tables = materialize(keys.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).where("members > 1"))
     return keys.join(tables, "key")
 
 

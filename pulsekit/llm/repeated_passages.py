@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsekit.llm.hashing import LOWER, NOT_WORDS, WHITESPACE, row_slices, span_hashes, text_bytes, word_spans
+from pulsekit.session import materialize
 from pulsekit.sources.tables import read_table
 
 SENTENCES = 2
@@ -36,7 +37,8 @@ def repeated_passages(documents: DataFrame, sentences: int = SENTENCES, words: i
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
     source = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     runs = source.mapInArrow(_runner(sentences, words), RUNS).withColumn("place", place)
-    firsts = runs.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join below shuffles both sides itself and can split a passage that many documents have.
+    firsts = materialize(runs.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
     later = runs.join(firsts, "key").where("place > first").select("doc_id", "text_key", "start", "end", "first.doc_id")
     later = later.toDF("doc_id", "text_key", "start", "end", "first_doc_id")
 

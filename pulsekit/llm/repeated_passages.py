@@ -24,8 +24,8 @@ RUNS = "key long, doc_id long, text_key long, start int, end int"
 def repeated_passages(documents: DataFrame, sentences: int = SENTENCES, words: int = WORDS) -> DataFrame:
     """Stretches of text that occurred before, in an earlier document or earlier in the same one.
 
-    From every sentence a run of at least ``sentences`` sentences and ``words`` words is hashed (case
-    and punctuation ignored). Of all equal runs, the one with the smallest ``doc_id`` and position is
+    From and up to every sentence a run of at least ``sentences`` sentences and ``words`` words is hashed
+    (case and punctuation ignored). Of all equal runs, the one with the smallest ``doc_id`` and position is
     the first; all sentences covered by any other are returned as merged stretches:
     ``doc_id, text_key, start, end`` (byte offsets into the UTF-8 text) and ``first_doc_id``, the
     smallest document that has one of the covered runs first.
@@ -96,10 +96,17 @@ def _sentence_runs(texts: pa.Array, sentences: int, words: int) -> tuple[np.ndar
     after = np.append(first[1:], len(starts))
     row = np.searchsorted(bounds, first, side="right") - 1
     row_last = np.searchsorted(first, bounds[1:])[row] - 1
+    # The shortest long enough run from each sentence on, and the shortest up to each sentence: a passage
+    # is then covered from its first to its last sentence.
     number = np.arange(len(first))
     last = np.maximum(number + sentences - 1, np.searchsorted(after, first + words))
-    fits = last <= row_last
+    begin = np.minimum(number - sentences + 1, np.searchsorted(first, after - words, side="right") - 1)
+    new = (begin >= 0) & (last[begin] != number)
+    number, last, row, row_last = (np.concatenate(x) for x in ((number, begin[new]), (last, number[new]), (row, row[new]), (row_last, row_last[new])))
+    fits = (last <= row_last) & (first[number] >= bounds[row])
     number, last, row = number[fits], last[fits], row[fits]
+    order = np.lexsort((last, number))
+    number, last, row = number[order], last[order], row[order]
     next_start = np.append(starts, len(data))[after[last]]
     return (
         row,

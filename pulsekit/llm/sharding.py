@@ -68,14 +68,14 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, bits:
     cuts = df.select([F.percentile_approx(n, [i / steps for i in range(1, steps)], 10_000) for n in numbers]).first()
     bounds = [np.unique(np.array(cut or [], float)) for cut in cuts]
 
-    def place(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            values = (column.fill_null(-np.inf).to_numpy(zero_copy_only=False) for column in columns)
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for numbers in batches:
+            values = (numbers.field(i).fill_null(-np.inf).to_numpy(zero_copy_only=False) for i in range(len(bounds)))
             yield pa.array(hilbert_index(np.stack([np.searchsorted(b, v, side="right") for b, v in zip(bounds, values)]), bits))
 
     row = F.struct(*[name for name in df.columns if name not in ("shard", "slot")]).alias("row")
     indexed = df.select(row, F.monotonically_increasing_id().alias("source"), *[n.alias(f"n{i}") for i, n in enumerate(numbers)])
-    curve = F.arrow_udf(place, "long")(*[f"n{i}" for i in range(len(numbers))])
+    curve = F.arrow_udf(place, "long")(F.struct(*[f"n{i}" for i in range(len(numbers))]))
     order = ["curve", "tie", "source"]
     run = indexed.select("row", "source", curve.alias("curve"), F.xxhash64("row").alias("tie")).repartitionByRange(*order).sortWithinPartitions(*order)
     # Monotonic ids hold the partition in the upper bits and the row's place in it in the lower 33.

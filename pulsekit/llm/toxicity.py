@@ -79,8 +79,8 @@ def fit_toxicity(
     if not 0 < toxic < total:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias)
 
-    found = materialize(known.mapInArrow(words, "row long, toxic int, word long"))
-    counts = found.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("k"))
+    found = known.mapInArrow(words, "row long, toxic int, word long")
+    counts = materialize(found.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")))
     tested = counts.count()
     term = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     share = toxic / total
@@ -92,7 +92,7 @@ def fit_toxicity(
     sample = known.select("row", "toxic").orderBy("row").limit(sample_rows).toArrow()
     words_table = labelled.sparkSession.createDataFrame(pa.table({"word": vocabulary}))
     last = sample["row"][-1].as_py()
-    cells = found.where(F.col("row") <= last).join(F.broadcast(words_table), "word", "left_semi").select("row", "word").toArrow()
+    cells = known.where(F.col("row") <= last).mapInArrow(words, found.schema).join(F.broadcast(words_table), "word", "left_semi").select("row", "word").toArrow()
     ids, first = np.unique(sample["row"].to_numpy(), return_index=True)
     rows = np.searchsorted(ids, cells["row"].to_numpy())
     columns = np.searchsorted(vocabulary, cells["word"].to_numpy())

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: instants are interpreted in UTC, and adaptive execution is on so
 # that shuffle partition counts, join strategies and skewed partitions are re-planned at run time.
+# Batches for Python are bounded in bytes, because their default bound lets long texts fill an executor.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8388608",
 }
 
 

@@ -28,10 +28,12 @@ CLASSES = (5, 10, 20)
 MIN_WORDS = CLASSES[0] + STRIDE - 1
 WALKS = 3
 SAMPLES = 4
-COORDINATES = 3
+COORDINATES = 5
 FILTER_BITS = 24
 FIRST_BITS = 20
 SLACK = 8
+PIECE_CHARS = 64
+PIECES_AT_ONCE = 4096
 LEAKS = "doc_id long, text_key long, item_id long, edits int, item_chars int"
 
 
@@ -80,7 +82,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     match no item; with very many items it lets more through, and the join decides.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    keys = materialize(items.mapInArrow(_item_keys, "item_id long, item string, words int, class int, key long"))
+    keys = materialize(items.mapInArrow(_item_keys, "item_id long, item string, words int, class int, key long").withColumn("item_key", F.xxhash64("item")))
     size = keys.agg(F.max("words")).first()[0] or 0
     classes = sorted(row["class"] for row in keys.select("class").distinct().collect())
     if not classes:
@@ -122,10 +124,10 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     found = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
         windows, "key long, doc_id long, text_key long, passage string"
     )
-    pairs = found.join(keys.select("key", "item_id", "item"), "key").drop("key").distinct()
-    checked = pairs.mapInArrow(_edits, LEAKS)
+    by_key, by_item = keys.select("key", "item_id", "item_key").distinct(), keys.select("item_key", "item").distinct()
+    pairs = found.join(by_key, "key").join(by_item, "item_key").select("doc_id", "text_key", "item_id", "item", "passage")
     return (
-        checked.where(F.col("edits") <= max_edits * F.col("item_chars"))
+        pairs.mapInArrow(_checker(max_edits), LEAKS)
         .groupBy("doc_id", "text_key", "item_id")
         .agg(F.min("edits").alias("edits"), F.max("item_chars").alias("item_chars"))
     )
@@ -178,12 +180,68 @@ def edits_within(item: str, passage: str) -> int:
     return best
 
 
-def _edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        items, passages = batch["item"].to_pylist(), batch["passage"].to_pylist()
-        edits = [edits_within(item, passage) for item, passage in zip(items, passages)]
-        columns = [*batch.select(["doc_id", "text_key", "item_id"]).columns, pa.array(edits, pa.int32()), pa.array(map(len, items), pa.int32())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "item_id", "edits", "item_chars"])
+def may_match(items: list[str], passages: list[str], max_edits: float) -> np.ndarray:
+    """Whether each item can lie in its passage with at most ``max_edits`` edits per character.
+
+    If a whole item does, then so does one of its pieces of up to 64 characters. All pieces are compared
+    side by side, one bit per character. Characters share 128 codes, which can only let more through.
+    """
+    pieces, owners = [], []
+    for i, item in enumerate(items):
+        step = -(-len(item) // -(-len(item) // PIECE_CHARS))
+        pieces += [item[at : at + step] for at in range(0, len(item), step)]
+        owners += [i] * (len(pieces) - len(owners))
+    owners = np.array(owners)
+    lengths = np.array([len(piece) for piece in pieces])
+    codes = [np.frombuffer(passage.encode("utf-32-le"), np.uint32) % 127 + 1 for passage in passages]
+    sizes = np.array([len(code) for code in codes])
+    order = np.argsort(sizes[owners], kind="stable")
+    possible = np.zeros(len(items), bool)
+    for start in range(0, len(order), PIECES_AT_ONCE):
+        rows = order[start : start + PIECES_AT_ONCE]
+        width = len(rows)
+        places = np.zeros((width, 128), np.uint64)
+        letters = np.frombuffer("".join([pieces[row] for row in rows]).encode("utf-32-le"), np.uint32) % 127 + 1
+        row_of = np.repeat(np.arange(width), lengths[rows])
+        bit = np.arange(len(letters)) - np.repeat(np.cumsum(lengths[rows]) - lengths[rows], lengths[rows])
+        np.bitwise_or.at(places, (row_of, letters), np.uint64(1) << bit.astype(np.uint64))
+        text = np.zeros((sizes[owners[rows[-1]]], width), np.intp)  # code 0 pads shorter passages and equals nothing
+        for column, row in enumerate(rows):
+            text[: sizes[owners[row]], column] = codes[owners[row]]
+        text += np.arange(width) * 128
+        score = lengths[rows].copy()
+        top = (score - 1).astype(np.uint64)
+        best, one = score.copy(), np.uint64(1)
+        up, down = np.full(width, ~np.uint64(0)), np.zeros(width, np.uint64)
+        places = places.reshape(-1)
+        for at in text:
+            equal = places[at]
+            diagonal = (((equal & up) + up) ^ up) | equal | down
+            more, less = down | ~(diagonal | up), up & diagonal
+            score += ((more >> top) & one).astype(np.int64)
+            score -= ((less >> top) & one).astype(np.int64)
+            np.minimum(best, score, out=best)
+            more, less = more << one, less << one
+            up, down = less | ~(diagonal | more), more & diagonal
+        possible[owners[rows[best <= max_edits * lengths[rows]]]] = True
+    return possible
+
+
+def _checker(max_edits: float):
+    """Keep the pairs with few enough edits: most others are ruled out together, the rest is counted exactly."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch, "passage"):
+                part = part.filter(pa.array(may_match(part["item"].to_pylist(), part["passage"].to_pylist(), max_edits)))
+                items = part["item"].to_pylist()
+                edits = np.array([edits_within(item, passage) for item, passage in zip(items, part["passage"].to_pylist())], np.int32)
+                chars = np.array([len(item) for item in items], np.int32)
+                columns = [*part.select(["doc_id", "text_key", "item_id"]).columns, pa.array(edits), pa.array(chars)]
+                found = pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "item_id", "edits", "item_chars"])
+                yield found.filter(pa.array(edits <= max_edits * chars))
+
+    return run
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.2) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 
-from pulsekit.llm.decontamination import edits_within, leaked_items, without_leaks
+from pulsekit.llm.decontamination import edits_within, leaked_items, may_match, without_leaks
 
 rng = random.Random(8)
 WORDS = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(2000)]
@@ -34,6 +34,17 @@ def test_edits_within_equals_the_full_table():
         assert edits_within(a, b) == fewest_edits(a, b)
 
 
+def test_only_pairs_with_too_many_edits_are_ruled_out():
+    items = ["".join(rng.choices("abcdeé 日", k=rng.randint(1, 200))) for _ in range(400)]
+    noise = lambda: "".join(rng.choices("abcdeé 日", k=rng.randint(0, 60)))
+    passages = [noise() + "".join(c for c in item if rng.random() > rng.choice((0.02, 0.15, 0.5))) + noise() for item in items]
+    possible = may_match(items, passages, 0.2)
+    few = [fewest_edits(item, passage) <= 0.2 * len(item) for item, passage in zip(items, passages)]
+    assert 0 < sum(few) < len(items) and all(possible[i] for i, near in enumerate(few) if near)
+    strangers = ["".join(rng.choices("vwxyz", k=300)) for _ in items]
+    assert not may_match(items, strangers, 0.2).any()
+
+
 def test_leaks_are_found_and_clean_documents_are_left_alone(spark):
     items = [(i, sentence(rng.randint(10, 60)).capitalize()) for i in range(120)]
     rows = []

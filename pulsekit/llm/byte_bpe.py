@@ -7,18 +7,19 @@ import functools
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.llm.hashing import row_slices
+from pulsekit.llm.hashing import PIECE_BYTES, row_slices
 from pulsekit.sources.tables import read_table
 
 # The split pattern of the vocabulary files: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+MERGED_TOGETHER = 10_000
 BARRIER = b"\xff"
 
 
@@ -118,7 +119,8 @@ class ByteBpe:
         whole = [self.ranks.get(piece.encode()) for piece in new]
         self.pieces.update((piece, (rank,)) for piece, rank in zip(new, whole) if rank is not None)
         rest = [piece for piece, rank in zip(new, whole) if rank is None]
-        self.pieces.update(zip(rest, self.merge([piece.encode() for piece in rest])))
+        for some in batched(rest, MERGED_TOGETHER):
+            self.pieces.update(zip(some, self.merge([piece.encode() for piece in some])))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of whole texts.
@@ -170,7 +172,7 @@ def encode_documents(documents: DataFrame, vocabulary: bytes, digests_only: bool
         bpe = tokenizer(vocabulary)
         names = [str(i) for i in range(max(bpe.tokens) + 1)]
         for batch in batches:
-            for part in row_slices(batch, "text"):
+            for part in row_slices(batch, "text", PIECE_BYTES):
                 counts, of_ids, of_text, lists = [], [], [], []
                 for ids in bpe.encode([text or "" for text in part["text"].to_pylist()]):
                     counts.append(len(ids))

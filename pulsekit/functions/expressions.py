@@ -6,6 +6,8 @@ code generation and never call Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,18 @@ def col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def instant(value: str | dt.date) -> dt.datetime:
+    """A point in time with its zone; text, dates and datetimes without a zone are taken as UTC.
+
+    Spark reads a Python datetime without a zone in the time zone of the driver's machine.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    elif not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
 def parse_timestamp(c: ColumnLike, fmt: str | None = None) -> Column:
     """Parse text to a timestamp; unparseable text gives null instead of failing the job.
 

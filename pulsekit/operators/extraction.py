@@ -44,6 +44,7 @@ class Select:
     space-separated names, for other attributes the whole value must match. ``within``: a condition
     an ancestor must meet. ``nth``: the 0-based match to take (``many`` takes all, in document
     order). ``take``: ``"text"`` or the name of an attribute to read.
+    ``exact`` keeps an attribute's white space as it is; otherwise runs of it become one space.
     """
 
     attr: str | None = None
@@ -53,6 +54,7 @@ class Select:
     nth: int = 0
     take: str = "text"
     many: bool = False
+    exact: bool = False
 
     def matches(self, tag: str, attrs: dict[str, str]) -> bool:
         if self.tag is not None and tag != self.tag:
@@ -81,7 +83,7 @@ class _FieldParser(HTMLParser):
         self.stack: list[tuple[str, dict[str, str]]] = []
         self.seen = [0] * len(selects)
         self.values: list[list[str | None]] = [[] for _ in selects]
-        self.open: list[tuple[int, int, list[str]]] = []  # (field, stack depth, text parts)
+        self.open: list[tuple[int, int, int, list[str]]] = []  # (field, place in its values, stack depth, text parts)
         self.raw_depth = 0
 
     def _done(self, i: int) -> bool:
@@ -105,9 +107,11 @@ class _FieldParser(HTMLParser):
                 if tag in VOID_TAGS:
                     self.values[i].append(None)
                 else:
-                    self.open.append((i, len(self.stack), []))
+                    # The place is taken now, so values keep the order in which their elements begin.
+                    self.open.append((i, len(self.values[i]), len(self.stack), []))
+                    self.values[i].append(None)
             else:
-                self.values[i].append(clean_text(attrs.get(s.take)))
+                self.values[i].append(attrs.get(s.take) if s.exact else clean_text(attrs.get(s.take)))
         if tag in VOID_TAGS:
             return
         self.stack.append((tag, attrs))
@@ -125,11 +129,11 @@ class _FieldParser(HTMLParser):
             if tag in RAW_TEXT_TAGS:
                 self.raw_depth -= 1
             still = []
-            for i, d, parts in self.open:
+            for i, place, d, parts in self.open:
                 if d >= len(self.stack):
-                    self.values[i].append(clean_text("".join(parts)))
+                    self.values[i][place] = clean_text("".join(parts))
                 else:
-                    still.append((i, d, parts))
+                    still.append((i, place, d, parts))
             self.open = still
 
     def handle_endtag(self, tag):
@@ -141,7 +145,7 @@ class _FieldParser(HTMLParser):
     def handle_data(self, data):
         if self.raw_depth:
             return
-        for _, _, parts in self.open:
+        for *_, parts in self.open:
             parts.append(data)
 
     def finish(self):

@@ -7,13 +7,14 @@ whose measured size is small and splits skewed partitions of a sort-merge join.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pulsekit.functions.expressions import instant
+
 
 def outer_join(a: DataFrame, b: DataFrame, on: list[str], fill: dict[str, object] | None = None) -> DataFrame:
     """Full outer join with one merged key; listed measures absent on one side get their fill value."""
@@ -39,10 +40,7 @@ def overlap(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
 
 def filter_period(df: DataFrame, ts: str, start, end) -> DataFrame:
     """Rows with ``start <= ts < end`` on the raw timestamp (so the bound reaches the Parquet scan)."""
-    def as_ts(v):
-        return v if isinstance(v, (dt.datetime, dt.date)) else dt.datetime.fromisoformat(str(v))
-
-    return df.where((F.col(ts) >= F.lit(as_ts(start))) & (F.col(ts) < F.lit(as_ts(end))))
+    return df.where((F.col(ts) >= F.lit(instant(start))) & (F.col(ts) < F.lit(instant(end))))
 
 
 def not_equal_keep_null(c: str | Column, value) -> Column:

@@ -30,11 +30,15 @@ DEFAULT_TARGET_ROWS = 1_000_000
 
 
 def with_chunks(df: DataFrame, keys: list[str], ts: str, chunk_seconds: int, target_rows: int | None) -> DataFrame:
-    """Add ``_chunk``: the row's time chunk, with a finer grain for keys whose chunks are too full."""
+    """Add ``_chunk``: the row's time chunk, with a finer grain for keys whose chunks are too full.
+
+    Rows are dealt out by key and chunk. Left to itself, Spark keeps the partitioning by key of the join
+    before and computes the windows of all of a key's chunks in one task.
+    """
     base_us = chunk_seconds * 1_000_000
     t = F.unix_micros(F.col(ts))
     if target_rows is None:
-        return df.withColumn("_chunk", F.floor(t / base_us))
+        return df.withColumn("_chunk", F.floor(t / base_us)).repartition(*keys, "_chunk")
     peaks = (
         df.groupBy(*keys, F.floor(t / base_us).alias("_base"))
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -44,7 +48,7 @@ def with_chunks(df: DataFrame, keys: list[str], ts: str, chunk_seconds: int, tar
     )
     grains = peaks.select(*keys, F.greatest(F.lit(1), F.floor(F.lit(base_us * target_rows) / F.col("_peak"))).alias("_grain"))
     out = df.join(grains, keys, "left")
-    return out.withColumn("_chunk", F.floor(t / F.coalesce(F.col("_grain"), F.lit(base_us)))).drop("_grain")
+    return out.withColumn("_chunk", F.floor(t / F.coalesce(F.col("_grain"), F.lit(base_us)))).drop("_grain").repartition(*keys, "_chunk")
 
 
 def sessionize(

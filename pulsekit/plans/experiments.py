@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekit.functions.expressions import instant
 from pulsekit.operators.funnels import first_times, funnel_counts, with_funnel_shares
 from pulsekit.operators.significance import proportion_ztest
 from pulsekit.session import materialize, output_dir
@@ -50,8 +51,7 @@ def prepare_experiment(raw: DataFrame, start=FULL_DATA_START) -> DataFrame:
     The devices to drop come from a partial aggregate per device; removing them is an anti join,
     which adaptive execution splits if one device holds a large share of the rows.
     """
-    start_ts = start if isinstance(start, dt.datetime) else dt.datetime.fromisoformat(start)
-    events = readable(raw).where(F.col("event_ts") >= F.lit(start_ts))
+    events = readable(raw).where(F.col("event_ts") >= F.lit(instant(start)))
     mixed = events.groupBy("device_id").agg(F.count_distinct("exp_id").alias("_g")).where(F.col("_g") > 1)
     return events.join(mixed, "device_id", "left_anti").select(
         "event_name", "device_id", "event_ts", "exp_id", F.to_date("event_ts").alias("event_date")

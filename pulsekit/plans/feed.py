@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from pulsekit.functions.expressions import ratio, week_start
+from pulsekit.functions.expressions import instant, ratio, week_start
 from pulsekit.session import output_dir
 from pulsekit.sources.sinks import read_partitions, replace_partitions
 from pulsekit.sources.tables import read_table
@@ -39,9 +39,7 @@ def _date(value: str | dt.date) -> dt.date:
 
 def _day_range(ts: str, first_day: dt.date, last_day: dt.date):
     """Half-open raw-time range covering whole UTC days; pushes down to the Parquet scan."""
-    lo = dt.datetime.combine(first_day, dt.time())
-    hi = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
-    return (F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi))
+    return (F.col(ts) >= F.lit(instant(first_day))) & (F.col(ts) < F.lit(instant(last_day + dt.timedelta(days=1))))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -188,14 +186,15 @@ def daily_slices_path(spark: SparkSession) -> str:
     return output_dir(spark, "daily_user_slices")
 
 
-def load_daily_slices(slices: DataFrame, path: str) -> None:
-    """Write slices as ``event_date`` partitions; a rerun replaces each written day as a whole.
+def load_daily_slices(slices: DataFrame, path: str, first_day, last_day=None) -> None:
+    """Write slices as ``event_date`` partitions; a rerun replaces each day of the range as a whole, empty ones too.
 
     A day's slices are a few hundred rows at most (one per dimension value), so rows are first
     gathered by day: one file per partition instead of one per task and day.
     """
     rows = slices.select(*DAILY_SLICES_SCHEMA.fieldNames()).repartition("event_date")
-    replace_partitions(rows, path, ["event_date"])
+    first_day, last_day = _date(first_day), _date(last_day or first_day)
+    replace_partitions(rows, path, ["event_date"], [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -266,8 +265,8 @@ def _user_weeks(feed: DataFrame) -> DataFrame:
     return feed.select("user_id", week_start("time").alias("week")).distinct()
 
 
-def weekly_user_flow(feed: DataFrame, as_of) -> DataFrame:
-    """New, retained and gone users per Monday-week over the whole feed.
+def _user_statuses(feed: DataFrame, as_of) -> DataFrame:
+    """``user_id, this_week, status`` for every week in which a user is new, retained or gone.
 
     Users are reduced to distinct (user, week) first, so the window that looks at a user's previous
     and next active week sees at most one row per week, whatever the user's event volume.
@@ -279,7 +278,7 @@ def weekly_user_flow(feed: DataFrame, as_of) -> DataFrame:
         "user_id", "week", F.lag("week").over(w).alias("prev"), F.lead("week").over(w).alias("next")
     )
     after = F.date_add("week", 7)
-    statuses = weeks.select(
+    return weeks.select(
         "user_id",
         F.explode(
             F.array_compact(
@@ -297,10 +296,11 @@ def weekly_user_flow(feed: DataFrame, as_of) -> DataFrame:
                 )
             )
         ).alias("s"),
-    )
-    counted = statuses.groupBy(F.col("s.this_week").alias("this_week"), F.col("s.status").alias("status")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    ).select("user_id", "s.this_week", "s.status")
+
+
+def _flow(statuses: DataFrame, users) -> DataFrame:
+    counted = statuses.groupBy("this_week", "status").agg(users.cast("long").alias("n"))
     return counted.select(
         "this_week",
         F.date_sub("this_week", 7).alias("previous_week"),
@@ -309,49 +309,18 @@ def weekly_user_flow(feed: DataFrame, as_of) -> DataFrame:
     )
 
 
-def weekly_user_flow_approx(feed: DataFrame, as_of, lg_config_k: int = 16) -> DataFrame:
-    """Weekly flow from one HyperLogLog sketch per week, without a per-user shuffle.
+def weekly_user_flow(feed: DataFrame, as_of) -> DataFrame:
+    """New, retained and gone users per Monday-week over the whole feed."""
+    return _flow(_user_statuses(feed, as_of), F.count(F.lit(1)))
+
+
+def weekly_user_flow_approx(feed: DataFrame, as_of, lg_config_k: int = 14) -> DataFrame:
+    """Weekly flow with HyperLogLog estimates of the users of each status, within about 1 %.
 
-    Each week's users are summarised by a sketch (a partial aggregate of fixed size). Set sizes of
-    neighbouring weeks come from unions of sketches: retained(w) = |U_w| + |U_w-1| - |U_w ∪ U_w-1|,
-    new(w) = |U_w| - retained(w), and gone(w + 1) = |U_w ∪ U_w+1| - |U_w+1|.
+    Each status has its own sketch. Differences of whole-week sketches would be cheaper, but their error
+    is that of the whole week, which is far too much for a small group.
     """
-    as_of = _date(as_of)
-    sketches = feed.groupBy(week_start("time").alias("week")).agg(
-        F.hll_sketch_agg("user_id", lg_config_k).alias("sk")
-    )
-    prev = sketches.select(F.date_add("week", 7).alias("week"), F.col("sk").alias("sk_prev"))
-    nxt = sketches.select(F.date_sub("week", 7).alias("week"), F.col("sk").alias("sk_next"))
-    est = F.hll_sketch_estimate
-    both = sketches.join(prev, "week", "left").join(nxt, "week", "left")
-    size = est("sk")
-    union_prev = F.when(F.col("sk_prev").isNotNull(), est(F.hll_union("sk", "sk_prev")))
-    size_prev = F.when(F.col("sk_prev").isNotNull(), est("sk_prev"))
-    union_next = F.when(F.col("sk_next").isNotNull(), est(F.hll_union("sk", "sk_next")))
-    size_next = F.when(F.col("sk_next").isNotNull(), est("sk_next"))
-    retained = F.coalesce(F.greatest(size + size_prev - union_prev, F.lit(0)), F.lit(0))
-    new = size - retained
-    gone = F.coalesce(F.greatest(union_next - size_next, F.lit(0)), size)
-    dropped_week = F.date_add(week_start(F.lit(as_of)), 7)
-    rows = both.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("week").alias("this_week"), F.lit("retained").alias("status"), retained.alias("n")),
-                F.struct(F.col("week").alias("this_week"), F.lit("new").alias("status"), new.alias("n")),
-                F.struct(
-                    F.date_add("week", 7).alias("this_week"),
-                    F.lit("gone").alias("status"),
-                    F.when(F.date_add("week", 7) != dropped_week, gone).otherwise(F.lit(0)).alias("n"),
-                ),
-            )
-        ).alias("r")
-    ).select("r.*")
-    return rows.where(F.col("n") > 0).select(
-        "this_week",
-        F.date_sub("this_week", 7).alias("previous_week"),
-        "status",
-        F.when(F.col("status") == "gone", -F.col("n")).otherwise(F.col("n")).cast("long").alias("num_users"),
-    )
+    return _flow(_user_statuses(feed, as_of), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)))
 
 
 def weekly_flow_matrix(flow: DataFrame) -> DataFrame:
@@ -403,7 +372,7 @@ def daily_user_slices_etl_job(spark: SparkSession, tables_dir: str, day: str = R
     """The daily ETL: compute one day's slices, replace that day's partition, return it as stored."""
     slices = daily_slices(_feed(spark, tables_dir), _messages(spark, tables_dir), day)
     path = daily_slices_path(spark)
-    load_daily_slices(slices, path)
+    load_daily_slices(slices, path, day)
     return read_partitions(spark, path, DAILY_SLICES_SCHEMA).where(F.col("event_date") == F.lit(_date(day)))
 
 
@@ -413,7 +382,7 @@ def daily_slices_backfill_job(
     """Rebuild every day of a range in one plan; each day's partition is replaced as a whole."""
     slices = daily_slices(_feed(spark, tables_dir), _messages(spark, tables_dir), first_day, last_day)
     path = output_dir(spark, "daily_user_slices_backfill")
-    load_daily_slices(slices, path)
+    load_daily_slices(slices, path, first_day, last_day)
     return read_partitions(spark, path, DAILY_SLICES_SCHEMA).where(
         F.col("event_date").between(F.lit(_date(first_day)), F.lit(_date(last_day)))
     )
@@ -442,7 +411,7 @@ def kpi_digest_job(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_
     kpis = daily_kpis(_feed(spark, tables_dir), _messages(spark, tables_dir), as_of, days=1)
     digest = kpi_digest(kpis, report_date)
     path = output_dir(spark, "kpi_outbox")
-    replace_partitions(digest, path, ["report_date"])
+    replace_partitions(digest, path, ["report_date"], [report_date])
     return read_partitions(spark, path, KPI_DIGEST_SCHEMA).where(F.col("report_date") == F.lit(report_date))
 
 

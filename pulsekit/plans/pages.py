@@ -23,7 +23,7 @@ PLACE_PAGES = "/org/"
 LOOKUP_PREFIX = "https://maps.example/?text="
 SALARY_TAX_NOTE = " до вычета налогов"
 
-VACANCY_LINK = Select("class", "result-card__title", tag="a", take="href", many=True)
+VACANCY_LINK = Select("class", "result-card__title", tag="a", take="href", many=True, exact=True)
 
 VACANCY_FIELDS = {
     "title": Select("data-qa", "job-title"),

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import Row
@@ -139,3 +140,10 @@ def test_correlation_pairs_and_constant(spark, sf_small):
     got = {(r.a, r.b): r.r for r in rows}
     assert got[("map", "photos_show")] == pytest.approx(expected.r1[0], rel=1e-9)
     assert got[("contacts_show", "map")] == pytest.approx(expected.r2[0], rel=1e-9)
+
+
+def test_a_busy_user_is_dealt_out_by_chunk(spark):
+    """Directly before the windows, rows are shuffled by user and time chunk, not by user alone."""
+    events = spark.range(100).selectExpr("id % 3 as user_id", "timestamp_seconds(id * 3600) as ts")
+    shuffles = re.findall(r"hashpartitioning\(user_id#\d+L?, _chunk#\d+L?", sessionize(events, "user_id", "ts")._jdf.queryExecution().toString())
+    assert shuffles

@@ -1,4 +1,7 @@
 import datetime as dt
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import Row
@@ -71,3 +74,31 @@ def test_etl_rerun_replaces_partition(spark, sf_tiny):
     first = feed.daily_user_slices_etl_job(spark, sf_tiny).count()
     second = feed.daily_user_slices_etl_job(spark, sf_tiny).count()
     assert first == second > 0
+
+
+def test_days_without_rows_are_replaced_too(spark, sf_tiny, tmp_path):
+    empty = str(tmp_path / "tables")
+    for name in ("feed_actions", "message_actions"):
+        feed.read_table(spark, sf_tiny, name).where("time < timestamp'2024-02-10 00:00:00'").write.parquet(f"{empty}/{name}.parquet")
+    for job in (feed.daily_user_slices_etl_job, feed.daily_slices_backfill_job, feed.kpi_digest_job):
+        assert job(spark, sf_tiny).where("true").count() > 0
+        left = job(spark, empty)
+        day = "report_date" if "report_date" in left.columns else "event_date"
+        assert left.where(f"{day} >= date'2024-02-10'").count() == 0
+
+
+def test_approximate_flow_of_a_small_group(spark):
+    """Of 2 million users in one week, 20,000 are gone in the next."""
+    users = spark.range(2_000_000).withColumnRenamed("id", "user_id")
+    weeks = users.selectExpr("user_id", "timestamp'2024-02-05 10:00:00' as time").union(users.where("user_id % 100 > 0").selectExpr("user_id", "timestamp'2024-02-12 10:00:00'"))
+    got = {(str(r.this_week), r.status): r.num_users for r in feed.weekly_user_flow_approx(weeks, "2024-02-14").collect()}
+    assert abs(got["2024-02-12", "gone"] + 20_000) <= 1_000
+
+
+def test_days_do_not_depend_on_the_time_zone_of_the_machine(sf_tiny):
+    script = (
+        "import sys; from pulsekit.session import local_session; from pulsekit.plans.feed import daily_kpis_job;"
+        "print([str(r.day) for r in daily_kpis_job(local_session(cores=2), sys.argv[1]).orderBy('day').collect()])"
+    )
+    run = subprocess.run([sys.executable, "-c", script, sf_tiny], env=os.environ | {"TZ": "Asia/Tokyo"}, capture_output=True, text=True, timeout=300)
+    assert run.stdout.strip().endswith(str([f"2024-02-{day}" for day in range(22, 30)])), run.stderr[-2000:]

@@ -51,3 +51,10 @@ def test_partition_replace_is_idempotent(spark):
     replace_partitions(day1.where(F.col("v") == 2), path, ["d"])
     stored = read_partitions(spark, path, day1.select("d", "v").schema)
     assert _rows(stored) == [(dt.date(2024, 2, 1), 2), (dt.date(2024, 2, 2), 3)]
+
+
+def test_exported_text_comes_back_unchanged(spark, tmp_path):
+    rows = [("  pad ", 1), ("", 2), (None, 3), ('a "b",\n c', 4), ("null", 5)]
+    df = spark.createDataFrame(rows, "t string, n int")
+    write_delimited(df, str(tmp_path / "out"))
+    assert sorted(map(tuple, read_delimited_export(spark, str(tmp_path / "out"), df.schema).collect()), key=lambda r: r[1]) == rows

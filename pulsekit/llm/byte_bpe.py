@@ -18,7 +18,7 @@ from pulsekit.sources.tables import read_table
 
 # The split pattern of the vocabulary files: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 MERGED_TOGETHER = 10_000
 BARRIER = b"\xff"
 

@@ -17,12 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.llm.components import connected_components
-from pulsekit.llm.hashing import WHITESPACE, chain, mix, row_shingles, row_slices, row_words
+from pulsekit.llm.hashing import WHITESPACE, chain, distinct, mix, row_shingles, row_slices, row_words
 from pulsekit.session import materialize
 from pulsekit.sources.tables import read_table
 
 GROUPS = 12
 ROWS = 3
+# Tables that a pair must share when members of a table are compared one by one. A pair at similarity 0.8
+# shares about 38; fewer than 3 have a probability of 0.0005, hardly more than none at all.
+SHARED = 3
+BITS = 2048
 SKETCH = "doc_id long, n_shingles long, set_sum long, set_xor long, halves array<long>"
 
 
@@ -40,7 +44,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     Equal sets are merged first, so exact copies cost one aggregation. Among different sets, each
     table links its members to one pivot; a second pass takes other pivots for members that are still
-    apart, and what then remains apart in a shared table is compared pair by pair. Pairs that
+    apart, and what then lies outside a table's largest component is compared one by one. Pairs that
     are already connected can't change the result and are never formed.
     """
     sketches = materialize(documents.select("doc_id", "text").mapInArrow(_sketcher(width), SKETCH))
@@ -55,6 +59,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         documents.select(F.col("doc_id").alias("node"), "text")
         .join(members.select("node").distinct(), "node", "left_semi")
         .dropDuplicates(["node"])
+        .mapInArrow(_bitmaps(width), "node long, text string, size long, bits array<long>")
     )
 
     parts = None
@@ -79,7 +84,7 @@ def _sketcher(width: int):
         for batch in batches:
             for part in row_slices(batch, "text"):
                 shingles, bounds = row_shingles(*row_words(part["text"], WHITESPACE), width)
-                sets = [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                sets = [distinct(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
                 sums, xors = np.zeros(len(sets), np.uint64), np.zeros(len(sets), np.uint64)
@@ -130,13 +135,14 @@ def _first_pivots(members: DataFrame, parts: None, percent: int) -> DataFrame:
 
 
 def _open_members(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """Entries of tables whose members are not all in one component yet.
+    """Entries of tables whose members are not all in one component yet, with the largest component as ``main``.
 
     Tables of two were settled by their pivot.
     """
-    rows = members.where("members > 2").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    split = rows.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    return rows.select("key", "node", "size", "part").join(split.select("key"), "key")
+    rows = materialize(members.where("members > 2").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")))
+    sizes = rows.groupBy("key", "part").agg(F.count("*").alias("n"))
+    split = materialize(sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    return rows.select("key", "node", "size", "part").join(split.select("key", "main"), "key")
 
 
 def _other_pivots(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -153,11 +159,18 @@ def _other_pivots(members: DataFrame, parts: DataFrame, percent: int) -> DataFra
 
 
 def _apart(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """All pairs of one table that lie in different components."""
+    """All pairs in different components that share at least ``SHARED`` tables.
+
+    One side of every such pair lies outside the largest component of the table, so members of a large
+    group are only met by the few outside it, never by each other.
+    """
     rows = materialize(_open_members(members, parts))
-    a, b = (rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "part")]) for side in "ab")
-    apart = (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b")) & _comparable("size_a", "size_b", percent)
-    return a.join(b, "key").where(apart).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    a, b = (rows.select("key", "main", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "part")]) for side in "ab")
+    once = (F.col("part_b") == F.col("main")) | (F.col("node_a") < F.col("node_b"))
+    apart = (F.col("part_a") != F.col("part_b")) & once & _comparable("size_a", "size_b", percent)
+    pairs = a.where("part_a <> main").join(b.drop("main"), "key").where(apart)
+    ends = [F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")]
+    return pairs.groupBy(*ends).agg(F.count("*").alias("tables")).where(F.col("tables") >= SHARED).select("a", "b")
 
 
 def _comparable(x: str, y: str, percent: int):
@@ -165,6 +178,40 @@ def _comparable(x: str, y: str, percent: int):
     return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
 
+def _bitmaps(width: int):
+    """Add to each text its set size and a bitmap with the place of every run set, ``BITS`` bits long."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch, "text"):
+                shingles, bounds = row_shingles(*row_words(part["text"], WHITESPACE), width)
+                sizes = [len(distinct(shingles[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
+                marks = np.zeros((part.num_rows, BITS), bool)
+                marks[np.repeat(np.arange(part.num_rows), np.diff(bounds)), shingles % np.uint64(BITS)] = True
+                longs = np.packbits(marks, axis=1).reshape(-1).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * (BITS // 64)), pa.array(longs))
+                yield pa.RecordBatch.from_arrays([part["node"], part["text"], pa.array(sizes, pa.int64()), lists], ["node", "text", "size", "bits"])
+
+    return run
+
+
+def _possible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their bitmaps don't rule out.
+
+    A place that only one of two sets has stands for at least one run that the other lacks. That bounds
+    the overlap from above, so no pair that overlaps enough is lost.
+    """
+    of = lambda side: texts.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}"))
+
+    def shared(own: str, other: str):
+        alone = F.zip_with(f"bits_{own}", f"bits_{other}", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.col(f"size_{own}") - F.aggregate(alone, F.lit(0), lambda total, n: total + n)
+
+    most = F.least(shared("a", "b"), shared("b", "a"))
+    enough = 100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(enough).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets overlap enough."""
 
@@ -174,13 +221,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
                 linked = []
                 (x, xb), (y, yb) = (row_shingles(*row_words(part[c], WHITESPACE), width) for c in ("text_a", "text_b"))
                 for i in range(part.num_rows):
-                    p, q = np.unique(x[xb[i] : xb[i + 1]]), np.unique(y[yb[i] : yb[i + 1]])
+                    p, q = distinct(x[xb[i] : xb[i + 1]]), distinct(y[yb[i] : yb[i + 1]])
                     common = len(np.intersect1d(p, q, assume_unique=True))
                     linked.append(100 * common >= percent * (len(p) + len(q) - common))
                 yield part.select(["a", "b"]).filter(pa.array(linked))
 
     a, b = (texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return _possible(pairs, texts, percent).join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def _merge(parts: DataFrame | None, links: DataFrame) -> DataFrame:

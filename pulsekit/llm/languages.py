@@ -151,10 +151,11 @@ def identify_languages(documents: DataFrame, models: dict[str, LanguageModel]) -
 def with_rejection(identified: DataFrame, known: DataFrame, share: float = REJECTED_SHARE) -> DataFrame:
     """Add ``rejected``: the text is less like its language than all but ``share`` of the texts known to be in it.
 
-    ``known`` is ``identify_languages`` over documents whose language is certain.
+    ``known`` is ``identify_languages`` over documents whose language is certain. The limits are broadcast:
+    they have one row per model, and every task holds all models anyway.
     """
     limits = known.where("bits is not null").groupBy("lang_pred").agg(F.percentile_approx("bits", 1 - share, 10_000).alias("limit"))
-    return identified.join(limits, "lang_pred", "left").withColumn("rejected", F.coalesce(F.col("bits") > F.col("limit"), F.lit(True))).drop("limit")
+    return identified.join(F.broadcast(limits), "lang_pred", "left").withColumn("rejected", F.coalesce(F.col("bits") > F.col("limit"), F.lit(True))).drop("limit")
 
 
 def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -273,7 +273,7 @@ def conversion(
     users, keys = _dims_or_all(_drop_null_dims(cohort(profiles, observation_date, horizon_days), list(dims)), list(dims))
     first_buy = purchases.groupBy("user_id").agg(F.min("event_dt").alias("_first_buy"))
     buyers = (
-        users.join(first_buy, "user_id")
+        users.join(first_buy.where("_first_buy is not null"), "user_id")
         .select(*keys, F.greatest(lifetime_days("_first_buy", "first_ts"), F.lit(0)).alias("lifetime"))
         .groupBy(*keys, "lifetime")
         .agg(F.count(F.lit(1)).alias("_buyers"))
@@ -284,7 +284,7 @@ def conversion(
 
 def _revenue_by_lifetime(users: DataFrame, purchases: DataFrame, keys: list[str]) -> DataFrame:
     return (
-        users.join(purchases, "user_id")
+        users.join(purchases.where("event_dt is not null"), "user_id")
         .select(
             *keys,
             F.greatest(lifetime_days("event_dt", "first_ts"), F.lit(0)).alias("lifetime"),
@@ -314,6 +314,56 @@ def roi(profiles: DataFrame, purchases: DataFrame, observation_date, horizon_day
     )
 
 
+def cohort_curves(users: DataFrame, visits: DataFrame, purchases: DataFrame, horizon_days: int, groups: Column) -> DataFrame:
+    """Conversion, LTV and retention by lifetime day for every group that a user belongs to.
+
+    ``groups`` is an array of structs; a user counts once in each of them, and the structs' fields come
+    first in the result. Conversion and LTV are cumulative. Retention is the share of the group's payers,
+    and of its other users, with a visit on that very day; it is null where a group has none of them.
+    Purchases without a time count nowhere. Users stay in every denominator, however new they are.
+    """
+    users = users.select("user_id", "first_ts", "payer", groups.alias("_groups"))
+    events = (
+        visits.select("user_id", F.col("session_start").alias("_at"), F.lit(1).alias("_visit"))
+        .unionByName(purchases.select("user_id", F.col("event_dt").alias("_at"), F.coalesce("revenue", F.lit(0.0)).cast(MONEY).alias("_revenue")), True)
+        .unionByName(purchases.groupBy("user_id").agg(F.min("event_dt").alias("_at")).withColumn("_buyer", F.lit(1)), True)
+    )
+    lifetime = lifetime_days("_at", "first_ts")
+    days = (
+        users.join(events.where("_at is not null"), "user_id")
+        .withColumn("lifetime", F.when(F.col("_visit").isNull(), F.greatest(lifetime, F.lit(0))).otherwise(lifetime))
+        .where(F.col("lifetime").between(0, horizon_days - 1))
+        .groupBy("user_id", "payer", "_groups", "lifetime")
+        .agg(F.max("_visit").alias("_visit"), F.sum("_revenue").alias("_revenue"), F.sum("_buyer").alias("_buyer"))
+        .select("*", F.explode("_groups").alias("_group"))
+        .groupBy("_group", "lifetime")
+        .agg(
+            F.sum("_revenue").alias("_revenue"),
+            F.sum("_buyer").alias("_buyers"),
+            F.count_if(F.col("payer") & (F.col("_visit") == 1)).alias("_payers_seen"),
+            F.count_if(~F.col("payer") & (F.col("_visit") == 1)).alias("_others_seen"),
+        )
+    )
+    sizes = (
+        users.select("payer", F.explode("_groups").alias("_group"))
+        .groupBy("_group")
+        .agg(F.count("*").alias("cohort_size"), F.count_if("payer").alias("_payers"), F.count_if(~F.col("payer")).alias("_others"))
+    )
+    grid = sizes.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))).alias("lifetime"))
+    so_far = Window.partitionBy("_group").orderBy("lifetime")
+    total = lambda value: F.coalesce(F.sum(value).over(so_far), F.lit(0)).cast("double")
+    share = lambda seen, of: F.when(F.col(of) > 0, F.coalesce(seen, F.lit(0)) / F.col(of))
+    return grid.join(days, ["_group", "lifetime"], "left").select(
+        "_group.*",
+        "cohort_size",
+        "lifetime",
+        (total("_buyers") / F.col("cohort_size")).alias("conversion"),
+        (total("_revenue") / F.col("cohort_size")).alias("ltv"),
+        share("_payers_seen", "_payers").alias("payer_retention"),
+        share("_others_seen", "_others").alias("other_retention"),
+    )
+
+
 def cohort_trend(
     profiles: DataFrame, purchases: DataFrame, observation_date, horizon_days: int, dim: str = "channel", window: int = 7
 ) -> DataFrame:
@@ -585,6 +635,22 @@ def cohort_conversion_by_channel_job(spark: SparkSession, tables_dir: str) -> Da
     return conversion(profiles, p, OBSERVATION_DATE, HORIZON_DAYS, ["channel"])
 
 
+def cohort_segment_curves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion and retention of paid users by lifetime day, for each device and each region."""
+    profiles, v, p, _ = _profiles(spark, tables_dir)
+    users = cohort(paid_profiles(profiles), OBSERVATION_DATE, HORIZON_DAYS)
+    segments = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in ("device", "region")])
+    known = F.filter(segments, lambda segment: segment["value"].isNotNull())
+    return cohort_curves(users, v, p, HORIZON_DAYS, known).drop("ltv")
+
+
+def monthly_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All curves by acquisition month, with the newest users who haven't lived through the horizon yet."""
+    profiles, v, p, _ = _profiles(spark, tables_dir)
+    users = cohort(profiles, OBSERVATION_DATE, HORIZON_DAYS, ignore_horizon=True)
+    return cohort_curves(users, v, p, HORIZON_DAYS, F.array(F.struct(F.trunc("dt", "month").alias("month"))))
+
+
 def cohort_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles, _, p, _ = _profiles(spark, tables_dir)
     return cohort_trend(profiles, p, OBSERVATION_DATE, HORIZON_DAYS)
@@ -843,3 +909,34 @@ SELECT channel, cohort_size, lifetime,
        (SELECT count(*) FROM fb WHERE fb.channel = g.channel AND fb.lt <= g.lifetime) * 1.0 / cohort_size AS conversion
 FROM g
 """
+
+
+def _curves_sql(users: str, columns: str) -> str:
+    return f"""WITH {_TYPED}, u AS ({users}),
+fb AS (SELECT u.g, greatest({_LT.format(t='min(p.event_dt)')}, 0) AS lt
+       FROM u JOIN p ON u.user_id = p.user_id WHERE p.event_dt IS NOT NULL GROUP BY u.g, u.user_id, u.first_ts),
+r AS (SELECT u.g, greatest({_LT.format(t='p.event_dt')}, 0) AS lt, CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10)) AS rev
+      FROM u JOIN p ON u.user_id = p.user_id WHERE p.event_dt IS NOT NULL),
+seen AS (SELECT DISTINCT u.g, u.user_id, u.payer, {_LT.format(t='v.session_start')} AS lt FROM u JOIN v ON u.user_id = v.user_id),
+s AS (SELECT g, count(*) AS cohort_size, count(*) FILTER (WHERE payer) AS payers FROM u GROUP BY g),
+cells AS (SELECT * FROM s {_GRID})
+SELECT {columns}
+FROM cells
+"""
+
+
+_CONVERSION = "(SELECT count(*) FROM fb WHERE fb.g = cells.g AND fb.lt <= cells.lifetime) * 1.0 / cohort_size AS conversion"
+_LTV = "CAST(coalesce((SELECT sum(rev) FROM r WHERE r.g = cells.g AND r.lt <= cells.lifetime), 0) AS DOUBLE) / cohort_size AS ltv"
+_RETENTION = """
+       (SELECT count(*) FROM seen WHERE seen.g = cells.g AND seen.lt = cells.lifetime AND payer) * 1.0 / nullif(payers, 0) AS payer_retention,
+       (SELECT count(*) FROM seen WHERE seen.g = cells.g AND seen.lt = cells.lifetime AND NOT payer) * 1.0 / nullif(cohort_size - payers, 0) AS other_retention"""
+
+COHORT_SEGMENT_CURVES_SQL = _curves_sql(
+    """SELECT user_id, first_ts, payer, 'device:' || device AS g FROM co WHERE channel <> 'organic' AND device IS NOT NULL
+UNION ALL SELECT user_id, first_ts, payer, 'region:' || region FROM co WHERE channel <> 'organic' AND region IS NOT NULL""",
+    f"g[:6] AS dimension, g[8:] AS value, cohort_size, lifetime, {_CONVERSION}, {_RETENTION}",
+)
+MONTHLY_COHORTS_SQL = _curves_sql(
+    "SELECT user_id, first_ts, payer, CAST(date_trunc('month', dt) AS DATE) AS g FROM profiles WHERE dt <= DATE '2019-11-01'",
+    f"g AS month, cohort_size, lifetime, {_CONVERSION}, {_LTV}, {_RETENTION}",
+)

@@ -25,6 +25,8 @@ CASES = [
     (m.cohort_roi_us_by_channel_job, m.COHORT_ROI_US_BY_CHANNEL_SQL),
     (m.cohort_roi_europe_by_channel_job, m.COHORT_ROI_EUROPE_BY_CHANNEL_SQL),
     (m.cohort_conversion_by_channel_job, m.COHORT_CONVERSION_BY_CHANNEL_SQL),
+    (m.cohort_segment_curves_job, m.COHORT_SEGMENT_CURVES_SQL),
+    (m.monthly_cohorts_job, m.MONTHLY_COHORTS_SQL),
     (m.roi_breakdown_job, m.ROI_BREAKDOWN_SQL),
     (m.marketing_payback_report_job, m.MARKETING_PAYBACK_REPORT_SQL),
 ]
@@ -62,6 +64,17 @@ def test_unit_economics_by_hand(spark):
     assert roi == pytest.approx([0.4, 0.4, 1.2])
 
 
+def test_purchases_without_time_count_on_no_day(spark):
+    visits, purchases, costs = _tiny(spark)
+    profiles = m.user_profiles(visits, purchases, costs)
+    untimed = purchases.union(spark.createDataFrame([(2, None, 100.0)], purchases.schema))
+    curves = m.cohort_curves(profiles, visits, untimed, 3, m.F.array(m.F.struct("channel"))).orderBy("lifetime").collect()
+    assert [(r.conversion, r.ltv) for r in curves] == [(0.5, 2.0), (0.5, 2.0), (0.5, 6.0)]
+    assert [(r.payer_retention, r.other_retention) for r in curves] == [(1.0, 1.0), (0.0, 0.0), (0.0, 0.0)]
+    assert [r.conversion for r in m.conversion(profiles, untimed, "2019-05-10", 3).orderBy("lifetime").collect()] == [0.5] * 3
+    assert [r.ltv for r in m.ltv(profiles, untimed, "2019-05-10", 3).orderBy("lifetime").collect()] == [2.0, 2.0, 6.0]
+
+
 def test_first_touch_skips_nulls(spark):
     t0 = dt.datetime(2019, 5, 1, 10)
     visits = spark.createDataFrame(

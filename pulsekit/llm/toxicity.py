@@ -24,6 +24,7 @@ IDENTITY_TERMS = (
     ("religious", "muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("local", "black", "white", "asian", "african", "european", "arab", "latino"),
 )
+LABELLED_ROWS = 200_000
 SAMPLE_ROWS = 20_000
 MAX_WORDS = 2_000
 COUNTERFACTUAL_WEIGHT = 10.0
@@ -161,10 +162,16 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the labelled documents outside the held-out fifth; a repeated label counts as toxic if one row says so."""
-    marks = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(documents.select("doc_id", "text").where(~held_out()).join(marks, "doc_id"))
+def fit_from_labels(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> ToxicityModel:
+    """Learn from the labelled documents outside the held-out fifth; a repeated label counts as toxic if one row says so.
+
+    Of more than ``labelled_rows`` labels, about that many are taken, chosen by a hash of the id. They are
+    few enough to broadcast, so the texts are read where they lie and never shuffled.
+    """
+    marks = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = labelled_rows / max(marks.count(), 1)
+    taken = marks.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    return fit_toxicity(documents.select("doc_id", "text").join(F.broadcast(taken), "doc_id"))
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ reach the wanted recall, and every hit is confirmed by its exact edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +22,29 @@ from pulsekit.llm.hashing import NOT_WORDS, mix, row_slices, span_hashes, text_b
 from pulsekit.session import materialize
 from pulsekit.sources.tables import read_table
 
-# A document is probed at every STRIDE-th word, and an item is indexed from each of its first STRIDE words on.
+# A document is probed at every STRIDE-th word, and an item is indexed from every word at which a window still fits.
 STRIDE = 6
-# Window sizes in words, from the start of a probe on; an item takes the largest that fits into it.
+# Window sizes in words, from the start of a probe on. An item takes each size that fits STRIDE times, so that a probe
+# meets one of its windows wherever the copy stands; small windows find room between scattered edits.
 CLASSES = (5, 10, 20)
 MIN_WORDS = CLASSES[0] + STRIDE - 1
 WALKS = 3
 SAMPLES = 4
 COORDINATES = 5
-FILTER_BITS = 24
+# Keys on fewer different words are met all over a language. An item goes without them, unless it has no others
+# or is so short that it needs every key.
+TELLING_WORDS = 4
+FILTER_BITS = 26
 FIRST_BITS = 20
 SLACK = 8
 PIECE_CHARS = 64
 PIECES_AT_ONCE = 4096
+ITEMS = "item_id long, item string, words int, classes array<int>, keys array<long>, places array<int>"
+PASSAGES = "doc_id long, text_key long, passage string, keys array<long>, places array<int>"
 LEAKS = "doc_id long, text_key long, item_id long, edits int, item_chars int"
 
 
+@cache
 def _samples() -> dict[tuple[int, int], list[list[tuple[int, np.uint64]]]]:
     """Per walk and window size, the sampled steps with a factor each; a walk moves on at every second step."""
     rng = np.random.default_rng(11)
@@ -45,8 +53,8 @@ def _samples() -> dict[tuple[int, int], list[list[tuple[int, np.uint64]]]]:
     return {(walk, c): [[(int(i), factor()) for i in steps(c)] for _ in range(SAMPLES)] for walk in range(WALKS) for c in CLASSES}
 
 
-def _window_keys(words: np.ndarray, starts: np.ndarray, classes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """``(class, key of every window)`` for each walk and sample, for windows that begin at ``starts``."""
+def _window_keys(words: np.ndarray, starts: np.ndarray, classes: list[int]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """``(class, key of every window, the words it rests on)`` for each walk and sample, for windows that begin at ``starts``."""
     samples = _samples()
     padded = np.append(words, np.zeros(2 * CLASSES[-1], np.uint64))
     for walk in range(WALKS):
@@ -58,7 +66,7 @@ def _window_keys(words: np.ndarray, starts: np.ndarray, classes: list[int]) -> I
             at += (notes[-1] >> np.uint32(step)) & np.uint32(1)
         for c in classes:
             for sample in samples[walk, c]:
-                yield c, sum(notes[step] * factor for step, factor in sample)
+                yield c, sum(notes[step] * factor for step, factor in sample), [notes[step] for step, _ in sample]
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -78,22 +86,28 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     searched. Null and empty documents match nothing; empty tables give an empty result. Repeated
     rows count once, and other columns are ignored.
 
-    Item keys reach the tasks as a bit table of fixed size (2 MB). It only saves shuffling windows that
+    An item is recognised by any part of it, so a copy may lack its start or its end. The passage that is
+    then checked reaches as far to both sides as the item can with all its edits.
+
+    Item keys reach the tasks as a bit table of fixed size (8 MB). It only saves shuffling windows that
     match no item; with very many items it lets more through, and the join decides.
     """
-    items = benchmark.select("item_id", "text").where("text is not null").distinct()
-    keys = materialize(items.mapInArrow(_item_keys, "item_id long, item string, words int, class int, key long").withColumn("item_key", F.xxhash64("item")))
-    size = keys.agg(F.max("words")).first()[0] or 0
-    classes = sorted(row["class"] for row in keys.select("class").distinct().collect())
-    if not classes:
+    texts = benchmark.select("item_id", "text").where("text is not null").distinct()
+    # An inserted word takes two characters at least, its own and a space.
+    margin = (F.char_length("item") * max_edits / 2).cast("int") + SLACK
+    items = materialize(texts.mapInArrow(_item_keys, ITEMS).withColumn("item_key", F.xxhash64("item")).withColumn("margin", margin))
+    reach = items.agg(F.max(F.col("words") + F.col("margin"))).first()[0]
+    if not reach:
         return documents.sparkSession.createDataFrame([], LEAKS)
+    classes = sorted(row["class"] for row in items.select(F.explode("classes").alias("class")).distinct().collect())
+    keys = items.select("item_key", F.explode(F.arrays_zip("keys", "places")).alias("k")).select("item_key", "k.keys", "k.places").toDF("item_key", "key", "inside")
     slot = lambda shift: F.shiftrightunsigned("key", shift).bitwiseAND(2**FILTER_BITS - 1).cast("int")
-    slots = F.explode(F.array(slot(64 - FILTER_BITS), slot(44 - FILTER_BITS)))
+    slots = F.explode(F.array(slot(64 - FILTER_BITS), slot(64 - 2 * FILTER_BITS)))
     table = np.zeros(2**FILTER_BITS, bool)
     table[keys.select(slots.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
     packed = documents.sparkSession.sparkContext.broadcast(np.packbits(table))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(packed.value).view(bool)
         coarse = known.reshape(2**FIRST_BITS, -1).any(axis=1)
         mask = np.uint64(2**FILTER_BITS - 1)
@@ -104,60 +118,86 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
                     continue
                 rows = np.repeat(np.arange(part.num_rows), np.diff(bounds))
                 begin = np.flatnonzero((np.arange(len(words)) - bounds[rows]) % STRIDE == 0)
-                for c, key in _window_keys(words, begin, classes):
+                at, found = [], []
+                for _, key, _ in _window_keys(words, begin, classes):
                     hit = np.flatnonzero(coarse[key >> np.uint64(64 - FIRST_BITS)])
                     hit = hit[known[key[hit] >> np.uint64(64 - FILTER_BITS)]]
-                    hit = hit[known[(key[hit] >> np.uint64(44 - FILTER_BITS)) & mask]]
-                    if not len(hit):
-                        continue
-                    row, first = rows[begin[hit]], begin[hit]
-                    longest = size if c == CLASSES[-1] else 2 * c + STRIDE
-                    low = np.maximum(first - STRIDE - SLACK, bounds[row])
-                    high = np.minimum(first + longest + longest // 4 + SLACK, bounds[row + 1]) - 1
-                    passages = [_joined(data, starts, ends, a, b) for a, b in zip(low, high)]
-                    take = pa.array(row)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key[hit].view(np.int64)), part["doc_id"].take(take), part["text_key"].take(take), pa.array(passages, pa.string())],
-                        ["key", "doc_id", "text_key", "passage"],
-                    )
-
-    found = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        windows, "key long, doc_id long, text_key long, passage string"
-    )
-    by_key, by_item = keys.select("key", "item_id", "item_key").distinct(), keys.select("item_key", "item").distinct()
-    pairs = found.join(by_key, "key").join(by_item, "item_key").select("doc_id", "text_key", "item_id", "item", "passage")
+                    hit = hit[known[(key[hit] >> np.uint64(64 - 2 * FILTER_BITS)) & mask]]
+                    at.append(begin[hit])
+                    found.append(key[hit])
+                at, found = np.concatenate(at), np.concatenate(found)
+                if len(at):
+                    yield _around(part, data, starts, ends, bounds, rows, at, found, reach)
+
+    source = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    near = materialize(source.mapInArrow(passages, PASSAGES).withColumn("passage_id", F.monotonically_increasing_id()))
+    hits = near.select("passage_id", F.explode(F.arrays_zip("keys", "places")).alias("k")).select("passage_id", F.col("k.keys").alias("key"), "k.places")
+    start = F.col("places") - F.col("inside")
+    pairs = hits.join(keys, "key").groupBy("passage_id", "item_key").agg(F.min(start).alias("first"), F.max(start).alias("last"))
+    by_item = items.select("item_key", "item_id", "item", "words", "margin")
+    low = F.greatest(F.col("first") - F.col("margin"), F.lit(0))
+    span = F.slice(F.split("passage", " "), low + 1, F.col("last") + F.col("words") + F.col("margin") - low)
     return (
-        pairs.mapInArrow(_checker(max_edits), LEAKS)
+        pairs.join(by_item, "item_key")
+        .join(near.select("passage_id", "doc_id", "text_key", "passage"), "passage_id")
+        .select("doc_id", "text_key", "item_id", "item", F.array_join(span, " ").alias("passage"))
+        .mapInArrow(_checker(max_edits), LEAKS)
         .groupBy("doc_id", "text_key", "item_id")
         .agg(F.min("edits").alias("edits"), F.max("item_chars").alias("item_chars"))
     )
 
 
+def _around(
+    part: pa.RecordBatch, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rows: np.ndarray, at: np.ndarray, keys: np.ndarray, reach: int
+) -> pa.RecordBatch:
+    """The words up to ``reach`` around the hits ``at``, once for all hits in the same stretch of a document."""
+    order = np.argsort(at, kind="stable")
+    at, keys = at[order], keys[order]
+    row = rows[at]
+    stretch = (at - bounds[row]) // reach
+    first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(stretch) != 0)))
+    cuts = np.append(first, len(at))
+    low = np.maximum(at[first] - reach, bounds[row[first]])
+    high = np.minimum(at[cuts[1:] - 1] + reach, bounds[row[first] + 1]) - 1
+    places = at - np.repeat(low, np.diff(cuts))
+    lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values) for values in (pa.array(keys.view(np.int64)), pa.array(places, pa.int32()))]
+    take = pa.array(row[first])
+    texts = pa.array([_joined(data, starts, ends, a, b) for a, b in zip(low, high)], pa.string())
+    return pa.RecordBatch.from_arrays([part["doc_id"].take(take), part["text_key"].take(take), texts, *lists], ["doc_id", "text_key", "passage", "keys", "places"])
+
+
 def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: int, last: int) -> str:
     """Words ``first`` to ``last`` with single spaces between them."""
     return " ".join(data[a:b].tobytes().decode() for a, b in zip(starts[first : last + 1], ends[first : last + 1]))
 
 
 def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of each item from its first ``STRIDE`` words on, as document windows begin at every such word."""
+    """Each item with the keys of all its windows and the words at which they begin."""
     for batch in batches:
         for part in row_slices(batch, "text"):
             data, starts, ends, words, bounds = _words(part["text"])
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                 if b - a < MIN_WORDS:
                     continue
-                own = max(c for c in CLASSES if c + STRIDE - 1 <= b - a)
-                keys = np.concatenate([key for _, key in _window_keys(words[a:b], np.arange(STRIDE), [own])])
-                n = len(keys)
+                fit = [c for c in CLASSES if c + STRIDE - 1 <= b - a]
+                begin = np.arange(b - a - fit[0] + 1)
+                windows = []
+                for c, key, noted in _window_keys(words[a:b], begin, fit):
+                    different = 1 + np.count_nonzero(np.diff(np.sort(noted, axis=0), axis=0), axis=0)
+                    windows.append([x[: b - a - c + 1] for x in (key, begin, different)])
+                keys, places, different = (np.concatenate(x) for x in zip(*windows))
+                telling = different >= (min(TELLING_WORDS, different.max()) if len(fit) > 1 else 0)
+                keys, places = keys[telling], places[telling]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([part["item_id"][i].as_py()] * n, pa.int64()),
-                        pa.array([_joined(data, starts, ends, a, b - 1)] * n),
-                        pa.array(np.full(n, b - a, np.int32)),
-                        pa.array(np.full(n, own, np.int32)),
-                        pa.array(keys.view(np.int64)),
+                        pa.array([part["item_id"][i].as_py()], pa.int64()),
+                        pa.array([_joined(data, starts, ends, a, b - 1)]),
+                        pa.array([b - a], pa.int32()),
+                        pa.array([fit], pa.list_(pa.int32())),
+                        pa.array([keys.view(np.int64)]),
+                        pa.array([places.astype(np.int32)]),
                     ],
-                    ["item_id", "item", "words", "class", "key"],
+                    ["item_id", "item", "words", "classes", "keys", "places"],
                 )
 
 

@@ -73,3 +73,23 @@ def test_odd_rows_and_empty_tables(spark):
     assert leaked_items(documents.limit(0), benchmark).count() == 0
     assert leaked_items(documents, benchmark.limit(0)).count() == 0
     assert without_leaks(documents, benchmark.limit(0)).count() == documents.count()
+
+
+def test_copies_without_their_start_or_with_edits_all_over_are_found(spark):
+    """Made-up items; every copy differs from its item by less than a fifth."""
+    items, rows = [], []
+    for i in range(160):
+        words = sentence((30, 59, 100, 140)[i % 4]).split()
+        copy, n = list(words), len(words)
+        if i % 8 < 4:
+            copy = copy[n // 8 :]
+        else:
+            for at in rng.sample(range(n), n // 7):
+                copy[at] = rng.choice(WORDS)
+        items.append((i, " ".join(words)))
+        rows.append((i, f"{sentence(rng.randint(0, 90))} {' '.join(copy)} {sentence(50)}"))
+    near = {i for (i, item), (_, text) in zip(items, rows) if edits_within(item, text) <= 0.2 * len(item)}
+    documents, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaked_items(documents, benchmark).collect()}
+    assert found <= {(i, i) for i in near}
+    assert len(near) >= 150 and len(found) >= 0.98 * len(near)

@@ -27,7 +27,6 @@ STRIDE = 6
 # Window sizes in words, from the start of a probe on. An item takes each size that fits STRIDE times, so that a probe
 # meets one of its windows wherever the copy stands; small windows find room between scattered edits.
 CLASSES = (5, 10, 20)
-MIN_WORDS = CLASSES[0] + STRIDE - 1
 WALKS = 3
 SAMPLES = 4
 COORDINATES = 5
@@ -82,8 +81,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     item_chars``, one row per document and item with the fewest edits; ``text_key`` is ``xxhash64`` of
     the text, which tells rows with the same ``doc_id`` apart.
 
-    Items with null text or fewer than ten words say too little to identify a leak and are not
-    searched. Null and empty documents match nothing; empty tables give an empty result. Repeated
+    Items with fewer than ten words are found where their whole word sequence stands unchanged. Items
+    without words or text are not searched. Null and empty documents match nothing; empty tables give an empty result. Repeated
     rows count once, and other columns are ignored.
 
     An item is recognised by any part of it, so a copy may lack its start or its end. The passage that is
@@ -100,6 +99,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     if not reach:
         return documents.sparkSession.createDataFrame([], LEAKS)
     classes = sorted(row["class"] for row in items.select(F.explode("classes").alias("class")).distinct().collect())
+    lengths = sorted(row["words"] for row in items.where("size(classes) = 0").select("words").distinct().collect())
     keys = items.select("item_key", F.explode(F.arrays_zip("keys", "places")).alias("k")).select("item_key", "k.keys", "k.places").toDF("item_key", "key", "inside")
     slot = lambda shift: F.shiftrightunsigned("key", shift).bitwiseAND(2**FILTER_BITS - 1).cast("int")
     slots = F.explode(F.array(slot(64 - FILTER_BITS), slot(64 - 2 * FILTER_BITS)))
@@ -117,9 +117,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
                 if not len(words):
                     continue
                 rows = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-                begin = np.flatnonzero((np.arange(len(words)) - bounds[rows]) % STRIDE == 0)
                 at, found = [], []
-                for _, key, _ in _window_keys(words, begin, classes):
+                for begin, key in _probes(words, rows, bounds, classes, lengths):
                     hit = np.flatnonzero(coarse[key >> np.uint64(64 - FIRST_BITS)])
                     hit = hit[known[key[hit] >> np.uint64(64 - FILTER_BITS)]]
                     hit = hit[known[(key[hit] >> np.uint64(64 - 2 * FILTER_BITS)) & mask]]
@@ -147,6 +146,18 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     )
 
 
+def _probes(words: np.ndarray, rows: np.ndarray, bounds: np.ndarray, classes: list[int], lengths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and keys to look up: windows from every ``STRIDE``-th word on, and runs of the given lengths from every word on."""
+    number = np.arange(len(words))
+    if classes:
+        begin = np.flatnonzero((number - bounds[rows]) % STRIDE == 0)
+        for _, key, _ in _window_keys(words, begin, classes):
+            yield begin, key
+    for length in lengths:
+        begin = np.flatnonzero(number + length <= bounds[rows + 1])
+        yield begin, span_hashes(words, begin, begin + length)
+
+
 def _around(
     part: pa.RecordBatch, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rows: np.ndarray, at: np.ndarray, keys: np.ndarray, reach: int
 ) -> pa.RecordBatch:
@@ -172,22 +183,15 @@ def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: int,
 
 
 def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each item with the keys of all its windows and the words at which they begin."""
+    """Each item with its keys and the words at which they begin: of all its windows, or of the whole if it is short."""
     for batch in batches:
         for part in row_slices(batch, "text"):
             data, starts, ends, words, bounds = _words(part["text"])
             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                if b - a < MIN_WORDS:
+                if a == b:
                     continue
                 fit = [c for c in CLASSES if c + STRIDE - 1 <= b - a]
-                begin = np.arange(b - a - fit[0] + 1)
-                windows = []
-                for c, key, noted in _window_keys(words[a:b], begin, fit):
-                    different = 1 + np.count_nonzero(np.diff(np.sort(noted, axis=0), axis=0), axis=0)
-                    windows.append([x[: b - a - c + 1] for x in (key, begin, different)])
-                keys, places, different = (np.concatenate(x) for x in zip(*windows))
-                telling = different >= (min(TELLING_WORDS, different.max()) if len(fit) > 1 else 0)
-                keys, places = keys[telling], places[telling]
+                keys, places = _item_windows(words[a:b], fit) if fit else (span_hashes(words[a:b], np.array([0]), np.array([b - a])), np.array([0]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([part["item_id"][i].as_py()], pa.int64()),
@@ -201,6 +205,18 @@ def _item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _item_windows(words: np.ndarray, fit: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all windows of an item that tell it apart, and the words at which they begin."""
+    begin = np.arange(len(words) - fit[0] + 1)
+    windows = []
+    for c, key, noted in _window_keys(words, begin, fit):
+        different = 1 + np.count_nonzero(np.diff(np.sort(noted, axis=0), axis=0), axis=0)
+        windows.append([x[: len(words) - c + 1] for x in (key, begin, different)])
+    keys, places, different = (np.concatenate(x) for x in zip(*windows))
+    telling = different >= (min(TELLING_WORDS, different.max()) if len(fit) > 1 else 0)
+    return keys[telling], places[telling]
+
+
 def edits_within(item: str, passage: str) -> int:
     """Fewest character edits that turn ``item`` into some part of ``passage`` (bit-parallel, exact)."""
     places: dict[str, int] = {}

@@ -6,8 +6,9 @@ import base64
 import functools
 import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, islice
+from itertools import batched, chain, islice, pairwise
 
 import pyarrow as pa
 import regex
@@ -18,11 +19,19 @@ from pulsekit.sources.tables import read_table
 
 # The split pattern of the vocabulary files: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 50_000
+# Words whose ids a worker keeps, and their length: some 50 MB at most. Others are merged again where they occur.
+REMEMBERED = 250_000
+LONGEST = 40
+ID_BITS = 20
 MERGED_TOGETHER = 10_000
 BARRIER = b"\xff"
 
 
+def _key(piece: str) -> str:
+    """A pre-token under which its ids are kept: words, which follow a space, without it, others with one more."""
+    return piece[1:] if piece[0] == " " and not piece[1:2].isspace() and len(piece) > 1 else " " + piece
+
+
 class RankQueue:
     """Positions waiting for a merge, grouped in a bucket per merge rank.
 
@@ -34,14 +43,15 @@ class RankQueue:
         self.buckets: dict[int, list[int]] = {}
         self.leaves: dict[int, int] = {}
         self.top = 0
+        buckets = self.buckets
         for position, rank in positions:
-            if rank is not None:
-                self.push(rank, position)
+            if rank in buckets:
+                buckets[rank].append(position)
+            elif rank is not None:
+                self.open(rank, position)
 
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            self.buckets[rank].append(position)
-            return
+    def open(self, rank: int, position: int) -> None:
+        """Start the bucket of a rank that has none."""
         self.buckets[rank] = [position]
         leaf = rank >> 6
         self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & 63)
@@ -67,21 +77,29 @@ class ByteBpe:
             raise ValueError("this vocabulary merges a byte that no UTF-8 text has")
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(PATTERN).findall
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """Token ids of each pre-token: the pair with the lowest rank merges first, the leftmost on ties.
+        self.bytes = [self.ranks[bytes([value])] for value in range(256)]
+        # What two neighbouring tokens merge into, by both ids in one number.
+        self.merged: dict[int, int] = {}
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.merged[left << ID_BITS | right] = rank
+        self.known: dict[str, bytes] = {}
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each pre-token: the pair with the lowest rank merges first, the leftmost on ties.
 
         All pre-tokens lie in one linked list, kept apart by a byte that merges with nothing, and share
         one queue, so each rank is looked up once for all of them.
         """
-        rank_of = self.ranks.get
+        rank_of = self.merged.get
         text = BARRIER.join(pieces) + BARRIER
+        ids = [*map(self.bytes.__getitem__, text), self.bytes[BARRIER[0]]]
         after, before = list(range(1, len(text) + 2)), list(range(-1, len(text) + 1))
-        waiting = [rank_of(text[at : at + 2]) for at in range(len(text) - 1)] + [None]
+        waiting = [rank_of(left << ID_BITS | right) for left, right in pairwise(ids)]
         queue = RankQueue(enumerate(waiting))
-        push = queue.push
+        buckets, start = queue.buckets, queue.open
         while queue.top:
             rank, bucket = queue.pop()
             for number, at in enumerate(bucket):
@@ -91,46 +109,65 @@ class ByteBpe:
                 end = after[at] = after[gone]
                 before[end] = at
                 waiting[gone] = None
-                waiting[at] = right = rank_of(text[at : after[end]])
-                if right is not None:
-                    push(right, at)
-                left, previous = None, before[at]
+                ids[at] = rank
+                smaller = False
+                waiting[at] = pair = rank_of(rank << ID_BITS | ids[end])
+                if pair is not None:
+                    smaller = pair < rank
+                    if pair in buckets:
+                        buckets[pair].append(at)
+                    else:
+                        start(pair, at)
+                previous = before[at]
                 if previous >= 0:
-                    waiting[previous] = left = rank_of(text[previous:end])
-                    if left is not None:
-                        push(left, previous)
-                if (right is not None and right < rank) or (left is not None and left < rank):
-                    for rest in bucket[number + 1 :]:
-                        push(rank, rest)
-                    break  # a smaller rank has come up and goes first
+                    waiting[previous] = pair = rank_of(ids[previous] << ID_BITS | rank)
+                    if pair is not None:
+                        smaller = smaller or pair < rank
+                        if pair in buckets:
+                            buckets[pair].append(previous)
+                        else:
+                            start(pair, previous)
+                if smaller and number + 1 < len(bucket):  # a smaller rank has come up and goes first
+                    rest = bucket[number + 1 :]
+                    if rank in buckets:
+                        buckets[rank] += rest
+                    else:
+                        start(rank, rest[0])
+                        buckets[rank] += rest[1:]
+                    break
 
         out, at = [], 0
         for piece in pieces:
-            ids, end = [], at + len(piece)
+            of_piece, end = [], at + len(piece)
             while at < end:
-                ids.append(self.ranks[text[at : after[at]]])
+                of_piece.append(ids[at])
                 at = after[at]
-            out.append(tuple(ids))
+            out.append(array("I", of_piece).tobytes())
             at = end + 1
         return out
 
     def _learn(self, pieces: set[str]) -> None:
-        new = [piece for piece in pieces if piece not in self.pieces]
-        whole = [self.ranks.get(piece.encode()) for piece in new]
-        self.pieces.update((piece, (rank,)) for piece, rank in zip(new, whole) if rank is not None)
-        rest = [piece for piece, rank in zip(new, whole) if rank is None]
+        new = [piece for piece in pieces if _key(piece) not in self.known]
+        rest = []
+        for piece in new:
+            rank = self.ranks.get(piece.encode())
+            if rank is None:
+                rest.append(piece)
+            else:
+                self.known[_key(piece)] = array("I", (rank,)).tobytes()
         for some in batched(rest, MERGED_TOGETHER):
-            self.pieces.update(zip(some, self.merge([piece.encode() for piece in some])))
+            self.known.update(zip(map(_key, some), self.merge([piece.encode() for piece in some])))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of whole texts.
 
         No pre-token reaches over a single space between two visible characters, so texts are cut there
         and each distinct word is split and merged once. A text in which a space touches other white
-        space is split as a whole.
+        space is split as a whole. Ids of words are kept, packed, for later texts.
         """
+        before = len(self.known)
         rows = [text.split(" ") for text in texts]
-        new = {word for word in set(chain.from_iterable(rows)) if word not in self.words}
+        new = set(chain.from_iterable(rows)).difference(self.known)
         odd = {word for word in new if not word or word[0].isspace() or word[-1].isspace()}
         cuts = {word: self.split(" " + word) for word in new - odd}
         heads = []
@@ -140,12 +177,13 @@ class ByteBpe:
             if not plain:
                 del row[1:]
         self._learn(set(chain(chain.from_iterable(cuts.values()), chain.from_iterable(heads))))
-        ids_of = lambda table, keys: chain.from_iterable(map(table.__getitem__, keys))
-        self.words.update((word, tuple(ids_of(self.pieces, cut))) for word, cut in cuts.items())
-        out = [[*ids_of(self.pieces, head), *ids_of(self.words, row[1:])] for head, row in zip(heads, rows)]
-        for table in (self.pieces, self.words):  # the frequent ones came first and stay
-            for key in list(islice(reversed(table), max(0, len(table) - REMEMBERED))):
-                del table[key]
+        ids_of = self.known.__getitem__
+        self.known.update((word, b"".join(map(ids_of, map(_key, cut)))) for word, cut in cuts.items() if len(cut) > 1)
+        packed = (b"".join([*map(ids_of, map(_key, head)), *map(ids_of, row[1:])]) for head, row in zip(heads, rows))
+        out = [array("I", ids).tolist() for ids in packed]
+        for key in list(islice(reversed(self.known), len(self.known) - before)):  # the frequent ones came first and stay
+            if len(self.known) > REMEMBERED or len(key) > LONGEST:
+                del self.known[key]
         return out
 
     def decode(self, ids: list[int]) -> bytes:

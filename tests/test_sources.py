@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from pulsekit.sources.sinks import read_delimited_export, read_partitions, replace_partitions, write_delimited
+from pulsekit.sources.sinks import read_delimited_export, read_partitions, read_rows, replace_partitions, replace_rows, write_delimited
 from pulsekit.sources.tables import read_delimited
 
 
@@ -58,3 +58,19 @@ def test_exported_text_comes_back_unchanged(spark, tmp_path):
     df = spark.createDataFrame(rows, "t string, n int")
     write_delimited(df, str(tmp_path / "out"))
     assert sorted(map(tuple, read_delimited_export(spark, str(tmp_path / "out"), df.schema).collect()), key=lambda r: r[1]) == rows
+
+
+def test_rows_are_stored_once_per_key(spark, tmp_path):
+    schema, path = "day int, name string, v int", str(tmp_path / "table")
+    store = lambda rows, scope=None: replace_rows(spark.createDataFrame(rows, schema), path, ["day", "name"], F.col("day"), scope)
+    stored = lambda: sorted(map(tuple, read_rows(spark, path, schema).collect()), key=str)
+    assert stored() == []
+    store([(1, "a", 1), (1, None, 2), (2, "a", 3)])
+    store([(1, "a", 4), (1, None, 5), (3, "b", 6)])
+    assert stored() == [(1, "a", 4), (1, None, 5), (2, "a", 3), (3, "b", 6)]
+    # The run answers for days 1 and 2 and finds one row: the others of these days are gone.
+    for _ in range(2):
+        store([(1, "c", 7)], F.col("day") <= 2)
+        assert stored() == [(1, "c", 7), (3, "b", 6)]
+    store([], F.col("day") == 3)
+    assert stored() == [(1, "c", 7)]

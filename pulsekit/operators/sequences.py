@@ -143,16 +143,17 @@ def as_of(
     ts: str,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     target_rows: int | None = DEFAULT_TARGET_ROWS,
+    extend_first: bool = True,
 ) -> DataFrame:
     """Give every event the columns of its key's latest state at or before the event's time.
 
     Both sides have ``key`` and ``ts``; the other columns of ``states`` are added to ``events`` and must not
     occur there. Events before the first state of their key take that one, and events of keys without any
-    state are left out. States and events are sorted together per chunk, so neither a busy key nor one
+    state are left out; without ``extend_first`` both stay, with nulls. States and events are sorted together per chunk, so neither a busy key nor one
     with very many states is joined row by row.
     """
     added = [c for c in states.columns if c not in (key, ts)]
-    both = events.unionByName(states.select(key, ts, F.struct(*added).alias("_state")), allowMissingColumns=True)
+    both = events.unionByName(states.where(F.col(ts).isNotNull()).select(key, ts, F.struct(*added).alias("_state")), allowMissingColumns=True)
     x = with_chunks(both, [key], ts, chunk_seconds, target_rows)
     is_event = F.col("_state").isNull()
     local = Window.partitionBy(key, "_chunk").orderBy(ts, is_event).rowsBetween(Window.unboundedPreceding, 0)
@@ -163,6 +164,7 @@ def as_of(
     across = Window.partitionBy(key).orderBy("_chunk")
     before = F.last("_last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
     first = F.first("_first", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    chunks = chunks.select(key, "_chunk", F.coalesce(before, first).alias("_carried")).where("_carried is not null")
+    chunks = chunks.select(key, "_chunk", (F.coalesce(before, first) if extend_first else before).alias("_carried"))
     found = F.coalesce("_local", "_carried").alias("_state")
-    return x.where(is_event).drop("_state").join(chunks, [key, "_chunk"]).select(*events.columns, found).select(*events.columns, "_state.*")
+    out = x.where(is_event).drop("_state").join(chunks, [key, "_chunk"], "left").select(*events.columns, found)
+    return (out.where("_state is not null") if extend_first else out).select(*events.columns, "_state.*")

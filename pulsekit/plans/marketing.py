@@ -434,9 +434,11 @@ def payback_at_horizon(
         .join(active, "user_id", "left")
         .select(
             "user_id",
+            "dt",
             "channel",
             "device",
             "region",
+            "payer",
             "acquisition_cost",
             F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY)).alias("revenue"),
             (F.col("_first_buy").isNotNull() & (lifetime_days("_first_buy", "first_ts") <= last)).alias("converted"),

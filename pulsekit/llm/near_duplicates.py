@@ -23,11 +23,10 @@ from pulsekit.sources.tables import read_table
 
 GROUPS = 12
 ROWS = 3
-# Tables that a pair must share when members of a table are compared one by one. A pair at similarity 0.8
-# shares about 38; fewer than 3 have a probability of 0.0005, hardly more than none at all.
-SHARED = 3
 BITS = 2048
-SKETCH = "doc_id long, n_shingles long, set_sum long, set_xor long, halves array<long>"
+# A word run that at most so many members of a block have is rare: its holders are compared with each other.
+RARE = 32
+SKETCH = "doc_id long, n_shingles long, node long, halves array<long>"
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -39,43 +38,62 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     reachable over links and ``kept`` marks the row that carries it.
 
     A document without words or text links with nothing and is kept. Rows that repeat a ``doc_id``
-    are decided by their own text; exact repeats share one decision. Rows without ``doc_id`` are
+    are linked by their own text; exact repeats share one decision. Rows without ``doc_id`` are
     kept with a null component. An empty table gives an empty result, and other columns are ignored.
 
     Equal sets are merged first, so exact copies cost one aggregation. Among different sets, each
-    table links its members to one pivot; a second pass takes other pivots for members that are still
-    apart, and what then lies outside a table's largest component is compared one by one. Pairs that
-    are already connected can't change the result and are never formed.
+    table links its members to one pivot. Tables with members that are still apart form blocks by their
+    largest component, and the member of a table with the fewest rare runs is its next pivot. What then
+    lies outside a block's largest component is compared with those that share a rare run with it. For
+    all other pairs the numbers of rare runs bound the similarity from above, which leaves few of them.
+    Pairs that are already connected can't change the result and are never formed.
     """
     sketches = materialize(documents.select("doc_id", "text").mapInArrow(_sketcher(width), SKETCH))
-    by_set = ["n_shingles", "set_sum", "set_xor"]
     nodes = materialize(
         sketches.where("n_shingles > 0 and doc_id is not null")
-        .groupBy(*by_set)
-        .agg(F.min("doc_id").alias("node"), F.any_value("halves").alias("halves"))
+        .groupBy("node", "n_shingles")
+        .agg(F.min("doc_id").alias("first"), F.any_value("halves").alias("halves"))
     )
     members = materialize(_shared_tables(nodes))
+    shared = nodes.join(members.select("node").distinct(), "node", "left_semi")
     texts = materialize(
-        documents.select(F.col("doc_id").alias("node"), "text")
-        .join(members.select("node").distinct(), "node", "left_semi")
-        .dropDuplicates(["node"])
+        documents.select("doc_id", "text")
+        .join(shared.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .mapInArrow(_bitmaps(width), "node long, text string, size long, bits array<long>")
+        .dropDuplicates(["node"])
     )
 
-    parts = None
-    for pairs in (_first_pivots, _other_pivots, _apart):
-        links = _confirmed(pairs(members, parts, percent), texts, width, percent)
-        parts = _merge(parts, links)
-
-    sets = nodes.drop("halves").join(parts, "node", "left")
+    parts = _merge(None, _confirmed(_first_pivots(members), texts, width, percent))
+    left = _open_tables(members, parts)
+    inside = materialize(left.select("block", "node", "size").distinct())
+    rare = _rare_runs(texts, inside, width)
+    counts = rare.groupBy("block", "node").agg(F.count("*").alias("rare"))
+    inside = materialize(inside.join(counts, ["block", "node"], "left").na.fill({"rare": 0}))
+    parts = _merge(parts, _confirmed(_cleanest_pivots(left, inside), texts, width, percent))
+    parts = _merge(parts, _confirmed(_apart(inside, rare, parts, percent), texts, width, percent))
+
+    grouped = materialize(nodes.drop("halves").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")))
+    smallest = materialize(grouped.groupBy("part").agg(F.min("first").alias("linked")))
+    linked = materialize(grouped.join(smallest, "part").select("node", "n_shingles", "linked"))
     return (
         sketches.drop("halves")
-        .join(sets.select(*by_set, F.coalesce("component", "node").alias("linked")), by_set, "left")
+        .join(linked, ["node", "n_shingles"], "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("linked", "doc_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
 
+def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """A fingerprint of each set of word runs, which stands for it from then on."""
+    sizes = np.array([len(s) for s in sets])
+    full = np.flatnonzero(sizes)
+    ids = np.zeros(len(sets), np.uint64)
+    if len(full):
+        flat, at = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
+        ids[full] = chain(np.add.reduceat(mix(flat + np.uint64(1)), at), np.bitwise_xor.reduceat(flat, at))
+    return ids
+
+
 def _sketcher(width: int):
     """MinHash one slice of texts at a time: set size, set fingerprint and the two band collections."""
     factors = np.random.default_rng(5).integers(0, 2**63, 2 * GROUPS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,12 +105,10 @@ def _sketcher(width: int):
                 sets = [distinct(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
-                sums, xors = np.zeros(len(sets), np.uint64), np.zeros(len(sets), np.uint64)
                 halves = np.zeros((len(sets), 2 * GROUPS), np.uint64)
                 if len(full):
                     flat = np.concatenate(sets)
                     at = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
-                    sums[full], xors[full] = np.add.reduceat(mix(flat + np.uint64(1)), at), np.bitwise_xor.reduceat(flat, at)
                     for band in range(2 * GROUPS):
                         key = np.full(len(full), band, np.uint64)
                         for factor in factors[band * ROWS : (band + 1) * ROWS]:
@@ -101,8 +117,8 @@ def _sketcher(width: int):
                 flat_halves = pa.array(halves.reshape(-1).view(np.int64))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * 2 * GROUPS), flat_halves)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(sums.view(np.int64)), pa.array(xors.view(np.int64)), lists],
-                    ["doc_id", "n_shingles", "set_sum", "set_xor", "halves"],
+                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(_set_ids(sets).view(np.int64)), lists],
+                    ["doc_id", "n_shingles", "node", "halves"],
                 )
 
     return run
@@ -130,52 +146,79 @@ def _shared_tables(nodes: DataFrame) -> DataFrame:
     return keys.join(tables, "key")
 
 
-def _first_pivots(members: DataFrame, parts: None, percent: int) -> DataFrame:
+def _first_pivots(members: DataFrame) -> DataFrame:
     return members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
 
 
-def _open_members(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """Entries of tables whose members are not all in one component yet, with the largest component as ``main``.
+def _open_tables(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Entries of tables whose members are not all in one component yet, with the largest component as ``block``.
 
     Tables of two were settled by their pivot.
     """
-    rows = materialize(members.where("members > 2").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")))
-    sizes = rows.groupBy("key", "part").agg(F.count("*").alias("n"))
-    split = materialize(sizes.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    return rows.select("key", "node", "size", "part").join(split.select("key", "main"), "key")
+    rows = materialize(_with_parts(members.where("members > 2"), parts))
+    split = materialize(_largest(rows, "key").where("parts > 1"))
+    return materialize(rows.join(split.select("key", F.col("main").alias("block")), "key"))
 
 
-def _other_pivots(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Compare members with a pivot that differs from table to table."""
-    rows = materialize(_open_members(members, parts))
-    pick = F.struct(F.xxhash64("node", "key").alias("order"), "node", "size", "part")
-    pivots = rows.groupBy("key").agg(F.min(pick).alias("p"))
-    return (
-        rows.join(pivots, "key")
-        .where((F.col("part") != F.col("p.part")) & _comparable("size", "p.size", percent))
-        .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b"))
-        .distinct()
-    )
+def _with_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    return rows.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+
+
+def _largest(rows: DataFrame, by: str) -> DataFrame:
+    """The component with most rows, and how many there are."""
+    sizes = rows.groupBy(by, "part").agg(F.count("*").alias("n"))
+    return sizes.groupBy(by).agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts"))
 
 
-def _apart(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """All pairs in different components that share at least ``SHARED`` tables.
+def _rare_runs(texts: DataFrame, inside: DataFrame, width: int) -> DataFrame:
+    """``block, run, node, holders`` for the word runs that few members of a block have."""
 
-    One side of every such pair lies outside the largest component of the table, so members of a large
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in row_slices(batch, "text"):
+                shingles, bounds = row_shingles(*row_words(part["text"], WHITESPACE), width)
+                sets = [distinct(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                row = pa.array(np.repeat(np.arange(part.num_rows), [len(s) for s in sets]))
+                runs = pa.array(np.concatenate(sets).view(np.int64))
+                yield pa.RecordBatch.from_arrays([part["block"].take(row), part["node"].take(row), runs], ["block", "node", "run"])
+
+    held = texts.select("node", "text").join(inside.select("block", "node"), "node").select("block", "node", "text")
+    runs = held.mapInArrow(run, "block long, node long, run long")
+    rare = materialize(runs.groupBy("block", "run").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE))
+    return materialize(runs.join(rare, ["block", "run"]))
+
+
+def _cleanest_pivots(left: DataFrame, inside: DataFrame) -> DataFrame:
+    """Compare the members of each table with the one that has the smallest share of rare runs."""
+    rows = materialize(left.join(inside.select("block", "node", "rare"), ["block", "node"]))
+    pivots = materialize(rows.groupBy("key").agg(F.min(F.struct(F.col("rare") / F.col("size"), "node", "part")).alias("p")))
+    ends = [F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")]
+    return rows.join(pivots, "key").where(F.col("part") != F.col("p.part")).select(*ends).distinct()
+
+
+def _apart(inside: DataFrame, rare: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a block that are in different components and may be similar enough.
+
+    One side of every such pair lies outside the block's largest component, so members of a large
     group are only met by the few outside it, never by each other.
     """
-    rows = materialize(_open_members(members, parts))
-    a, b = (rows.select("key", "main", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "part")]) for side in "ab")
+    rows = materialize(_with_parts(inside, parts))
+    main = materialize(_largest(rows, "block").where("parts > 1").select("block", "main"))
+    rows = materialize(rows.join(main, "block"))
+
+    holders = rare.where("holders > 1").join(rows, ["block", "node"]).groupBy("block", "run")
+    few = holders.agg(F.collect_list(F.struct("node", "size", "part")).alias("all")).select(F.explode("all").alias("x"), "all")
+    partner = lambda y: (y.node > F.col("x.node")) & (y.part != F.col("x.part")) & (100 * F.least(y.size, "x.size") >= percent * F.greatest(y.size, "x.size"))
+    sharing = few.select(F.col("x.node").alias("a"), F.explode(F.filter("all", partner)).alias("y")).select("a", F.col("y.node").alias("b"))
+
+    # Without a common rare run, each side's rare runs are missing in the other.
+    able = rows.where(100 * (F.col("size") - F.col("rare")) >= percent * F.col("size"))
+    a, b = (able.select("block", "main", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "rare", "part")]) for side in "ab")
     once = (F.col("part_b") == F.col("main")) | (F.col("node_a") < F.col("node_b"))
-    apart = (F.col("part_a") != F.col("part_b")) & once & _comparable("size_a", "size_b", percent)
-    pairs = a.where("part_a <> main").join(b.drop("main"), "key").where(apart)
-    ends = [F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")]
-    return pairs.groupBy(*ends).agg(F.count("*").alias("tables")).where(F.col("tables") >= SHARED).select("a", "b")
-
-
-def _comparable(x: str, y: str, percent: int):
-    """Sets can only overlap enough if their sizes are close enough."""
-    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    shared = F.least(F.col("size_a") - F.col("rare_a"), F.col("size_b") - F.col("rare_b"))
+    enough = 100 * shared >= percent * F.greatest(F.col("size_a") + F.col("rare_b"), F.col("size_b") + F.col("rare_a"))
+    others = a.where("part_a <> main").join(b.drop("main"), "block").where((F.col("part_a") != F.col("part_b")) & once & enough)
+    return sharing.union(others.select(F.least("node_a", "node_b"), F.greatest("node_a", "node_b"))).distinct()
 
 
 def _bitmaps(width: int):
@@ -185,12 +228,13 @@ def _bitmaps(width: int):
         for batch in batches:
             for part in row_slices(batch, "text"):
                 shingles, bounds = row_shingles(*row_words(part["text"], WHITESPACE), width)
-                sizes = [len(distinct(shingles[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
+                sets = [distinct(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                sizes, nodes = [len(s) for s in sets], pa.array(_set_ids(sets).view(np.int64))
                 marks = np.zeros((part.num_rows, BITS), bool)
                 marks[np.repeat(np.arange(part.num_rows), np.diff(bounds)), shingles % np.uint64(BITS)] = True
                 longs = np.packbits(marks, axis=1).reshape(-1).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * (BITS // 64)), pa.array(longs))
-                yield pa.RecordBatch.from_arrays([part["node"], part["text"], pa.array(sizes, pa.int64()), lists], ["node", "text", "size", "bits"])
+                yield pa.RecordBatch.from_arrays([nodes, part["text"], pa.array(sizes, pa.int64()), lists], ["node", "text", "size", "bits"])
 
     return run
 

@@ -71,6 +71,28 @@ def test_odd_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_that_share_an_id_are_linked_by_each(spark):
+    """Made-up texts: two ids have two texts each, and every text has a near copy elsewhere."""
+    words = lambda start, change=None: " ".join("changed" if i == change else f"w{start + i}" for i in range(60))
+    rows = [(5, words(0)), (5, words(100)), (2, words(0, 30)), (9, words(100, 20)), (7, words(200)), (7, words(300)), (8, words(300, 59))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(2, 2), (5, 2), (5, 5), (7, 7), (7, 7), (8, 7), (9, 5)]
+
+
+def test_large_groups_of_loose_copies(spark):
+    """Copies of one text around the threshold: some link with the first, some only with each other."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for doc_id in range(150):
+        text = list(base)
+        for at in rng.sample(range(120), rng.randint(2, 16)):
+            text[at] = f"x{rng.randrange(40)}"
+        rows.append((doc_id, " ".join(text)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 2)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(1)
     chain = [(i, i + 1) for i in range(100, 160)]

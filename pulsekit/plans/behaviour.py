@@ -326,8 +326,15 @@ def behaviour_segments(
     )
 
 
-def segment_ztest(segments: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Two-proportion z-test of conversion: with_extra (group 1) against without_extra (group 2)."""
+def segment_ztest(segments: DataFrame, alpha: float = 0.05, comparisons: list[tuple[str, str]] = ()) -> DataFrame:
+    """Two-proportion z-test of conversion: with_extra (group 1) against without_extra (group 2).
+
+    Each of ``comparisons`` has a row, also if nobody did its base action.
+    """
+    if comparisons:
+        names = segments.sparkSession.createDataFrame([(f"{base}+{extra}",) for base, extra in comparisons], "comparison string")
+        segments = names.join(segments, "comparison", "left")
+
     def pick(seg, c):
         return F.coalesce(F.max(F.when(F.col("segment") == seg, F.col(c))), F.lit(0)).cast("long")
 
@@ -444,7 +451,7 @@ def behaviour_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_ztest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_ztest(behaviour_segments(prepared_events(spark, tables_dir)))
+    return segment_ztest(behaviour_segments(prepared_events(spark, tables_dir)), comparisons=SEGMENT_COMPARISONS)
 
 
 def sessions_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ than one group, which ``prepare_experiment`` removes.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,10 +105,15 @@ def group_devices(prepared: DataFrame) -> DataFrame:
 
 
 def aab_test(prepared: DataFrame, funnel: DataFrame, pairs=GROUP_PAIRS, alpha: float = 0.05) -> DataFrame:
-    """z-tests of step reach for each pair of groups; every input here has one row per (group, step)."""
+    """z-tests of step reach for each pair of groups and purchase step, also for groups without devices."""
     spark = prepared.sparkSession
-    sizes = group_devices(prepared)
-    reach = funnel.select("grp", "step", "event_name", "users").join(sizes, "grp")
+    steps = [(group, step, name) for group in sorted({g for pair in pairs for g in pair}) for step, name in enumerate(PURCHASE_STEPS, 1)]
+    reach = (
+        spark.createDataFrame(steps, "grp string, step int, event_name string")
+        .join(funnel.select("grp", "step", "users"), ["grp", "step"], "left")
+        .join(group_devices(prepared), "grp", "left")
+        .na.fill(0, ["users", "n"])
+    )
     pair_df = spark.createDataFrame(pairs, "grp1 string, grp2 string")
     a = reach.select(F.col("grp").alias("grp1"), "step", "event_name", F.col("n").alias("n1"), F.col("users").alias("c1"))
     b = reach.select(F.col("grp").alias("grp2"), "step", F.col("n").alias("n2"), F.col("users").alias("c2"))
@@ -147,7 +150,7 @@ def experiment_prepare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_dir(spark, "experiment")
     prepared = prepare_experiment(raw)
     prepared.write.mode("overwrite").parquet(f"{root}/events")
-    start = dt.datetime.fromisoformat(FULL_DATA_START)
+    start = instant(FULL_DATA_START)
     devices_in_several_groups(readable(raw).where(F.col("event_ts") >= F.lit(start))).write.mode("overwrite").parquet(
         f"{root}/mixed_devices"
     )

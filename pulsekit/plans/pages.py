@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from pulsekit.functions.expressions import pair_lists
 from pulsekit.operators.extraction import Select, extract
-from pulsekit.session import output_dir
+from pulsekit.session import materialize, output_dir
 from pulsekit.sources.sinks import write_delimited
 from pulsekit.sources.tables import read_table
 
@@ -94,6 +94,23 @@ def vacancy_records(pages: DataFrame, fields: dict[str, Select] = VACANCY_FIELDS
     )
 
 
+def vacancy_crawl(pages: DataFrame) -> DataFrame:
+    """Follow the links of stored search pages: the newest stored record of each linked vacancy.
+
+    The newest page of a vacancy is found from URLs and fetch times alone, so that only these pages are
+    parsed, however often a vacancy was fetched. ``href`` is one of the links that lead to it.
+    """
+    linked = materialize(vacancy_links(pages).where("vacancy_id is not null").groupBy("vacancy_id").agg(F.count("*").alias("links"), F.min("href").alias("href")))
+    number = F.regexp_extract("url", VACANCY_PAGES + r"(\d+)", 1).try_cast("long")
+    newest = F.max_by("page_id", F.struct("fetched_at", "page_id"))
+    stored = pages_of_kind(pages, VACANCY_PAGES).groupBy(number.alias("vacancy_id")).agg(F.count("*").alias("stored_pages"), newest.alias("page_id"))
+    found = materialize(linked.join(stored, "vacancy_id", "left").na.fill(0, ["stored_pages"]))
+    records = vacancy_records(pages.join(found.select("page_id"), "page_id", "left_semi")).drop("url", "og_title").dropDuplicates(["page_id"])
+    return found.join(records, "page_id", "left").select(
+        "vacancy_id", "links", "stored_pages", "page_id", "title", "salary", "city", "description", "posted", "link", "href"
+    )
+
+
 def _place_fields(pages: DataFrame, fields: dict[str, Select]) -> DataFrame:
     return extract(pages_of_kind(pages, PLACE_PAGES), fields, ["page_id", "url", "fetched_at"])
 
@@ -155,6 +172,18 @@ def vacancy_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vacancy_links(_pages(spark, tables_dir))
 
 
+def vacancy_crawl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per linked vacancy; those without a stored page are written as the next fetch's work list."""
+    found = materialize(vacancy_crawl(_pages(spark, tables_dir)))
+    missing = found.where("stored_pages = 0").select("vacancy_id", "href", "links")
+    missing.write.mode("overwrite").parquet(vacancy_work_list(spark))
+    return found.drop("href")
+
+
+def vacancy_work_list(spark: SparkSession) -> str:
+    return output_dir(spark, "vacancies_to_fetch")
+
+
 def vacancy_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vacancy_records(_pages(spark, tables_dir))
 

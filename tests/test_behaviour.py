@@ -147,3 +147,8 @@ def test_a_busy_user_is_dealt_out_by_chunk(spark):
     events = spark.range(100).selectExpr("id % 3 as user_id", "timestamp_seconds(id * 3600) as ts")
     shuffles = re.findall(r"hashpartitioning\(user_id#\d+L?, _chunk#\d+L?", sessionize(events, "user_id", "ts")._jdf.queryExecution().toString())
     assert shuffles
+
+
+def test_ztest_has_a_row_for_a_comparison_without_users(spark):
+    nobody = spark.createDataFrame([], "comparison string, segment string, users long, converters long, rate double")
+    assert [tuple(r) for r in b.segment_ztest(nobody, comparisons=[("a", "b")]).collect()] == [("a+b", 0, 0, 0, 0, None, None, False)]

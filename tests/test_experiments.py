@@ -38,3 +38,9 @@ def test_aab_rows_and_statistics(spark, sf_small):
             assert r.z == pytest.approx(z, rel=1e-9)
             assert r.p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-9)
             assert r.reject == (r.p_value < 0.05)
+
+
+def test_a_group_without_devices_keeps_its_rows(spark, sf_small):
+    prepared = x.prepare_experiment(x.read_table(spark, sf_small, "experiment_events")).where("exp_id <> 247")
+    rows = x.aab_test(prepared, x.arm_funnel(prepared)).where("grp1 = '247'").collect()
+    assert [(r.grp2, r.step, r.n1, r.c1, r.z, r.reject) for r in sorted(rows, key=lambda r: r.step)] == [("248", step, 0, 0, None, False) for step in (1, 2, 3, 4)]

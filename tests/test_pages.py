@@ -129,3 +129,21 @@ def test_coordinates_edge_cases(spark):
     )
     got = [(r.lat, r.lon) for r in pg.attach_coordinates(df).collect()]
     assert got == [(56.3, 44.0), (None, None), (None, None), (None, None)]
+
+
+def test_crawl_takes_the_newest_page_of_each_linked_vacancy(spark, sf_small):
+    crawled = {r.vacancy_id: r for r in pg.vacancy_crawl_job(spark, sf_small).collect()}
+    links = [r.vacancy_id for r in pg.vacancy_links_job(spark, sf_small).collect() if r.vacancy_id is not None]
+    assert {v: r.links for v, r in crawled.items()} == {v: links.count(v) for v in set(links)}
+    fetched = {r.page_id: r.fetched_at for r in pg.read_table(spark, sf_small, "scraped_pages").select("page_id", "fetched_at").collect()}
+    stored = {}
+    for r in pg.vacancy_records_job(spark, sf_small).collect():
+        if number := re.search(r"/vacancy/(\d+)", r.url):
+            stored.setdefault(int(number[1]), []).append((fetched[r.page_id], r.page_id, r))
+    for vacancy, r in crawled.items():
+        pages = stored.get(vacancy, [])
+        newest = max(pages, key=lambda p: p[:2])[2] if pages else None
+        assert r.stored_pages == len(pages)
+        assert all(r[c] == (newest and newest[c]) for c in ("page_id", "title", "salary", "city", "description", "posted", "link"))
+    waiting = spark.read.parquet(pg.vacancy_work_list(spark)).collect()
+    assert {r.vacancy_id for r in waiting} == set(crawled) - set(stored) and all(str(r.vacancy_id) in r.href for r in waiting)

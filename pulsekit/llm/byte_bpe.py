@@ -19,8 +19,8 @@ from pulsekit.sources.tables import read_table
 
 # The split pattern of the vocabulary files: each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words whose ids a worker keeps, and their length: some 50 MB at most. Others are merged again where they occur.
-REMEMBERED = 250_000
+# Words whose ids a worker keeps, and their length: some 30 MB at most. Others are merged again where they occur.
+REMEMBERED = 150_000
 LONGEST = 40
 ID_BITS = 20
 MERGED_TOGETHER = 10_000

@@ -44,12 +44,16 @@ def devices_in_several_groups(events: DataFrame) -> DataFrame:
 
 
 def prepare_experiment(raw: DataFrame, start=FULL_DATA_START) -> DataFrame:
-    """Readable, de-duplicated rows from ``start`` on, without devices seen in several groups.
+    """Readable, de-duplicated rows from ``start`` on, without devices seen in several groups."""
+    return without_mixed_devices(readable(raw).where(F.col("event_ts") >= F.lit(instant(start))))
+
+
+def without_mixed_devices(events: DataFrame) -> DataFrame:
+    """Readable rows of the devices that were in one group only, with their date.
 
     The devices to drop come from a partial aggregate per device; removing them is an anti join,
     which adaptive execution splits if one device holds a large share of the rows.
     """
-    events = readable(raw).where(F.col("event_ts") >= F.lit(instant(start)))
     mixed = events.groupBy("device_id").agg(F.count_distinct("exp_id").alias("_g")).where(F.col("_g") > 1)
     return events.join(mixed, "device_id", "left_anti").select(
         "event_name", "device_id", "event_ts", "exp_id", F.to_date("event_ts").alias("event_date")
@@ -148,17 +152,15 @@ def experiment_prepare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the log and write it, with reports of mixed devices and of rows lost, under the job folder."""
     raw = _raw(spark, tables_dir)
     root = output_dir(spark, "experiment")
-    prepared = prepare_experiment(raw)
-    prepared.write.mode("overwrite").parquet(f"{root}/events")
-    start = instant(FULL_DATA_START)
-    devices_in_several_groups(readable(raw).where(F.col("event_ts") >= F.lit(start))).write.mode("overwrite").parquet(
-        f"{root}/mixed_devices"
-    )
+    distinct = materialize(readable(raw))
+    complete = distinct.where(F.col("event_ts") >= F.lit(instant(FULL_DATA_START)))
+    without_mixed_devices(complete).write.mode("overwrite").parquet(f"{root}/events")
+    devices_in_several_groups(complete).write.mode("overwrite").parquet(f"{root}/mixed_devices")
     stored = spark.read.parquet(f"{root}/events")
     raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(
         "raw_rows",
-        readable(raw).select(F.count(F.lit(1))).scalar().alias("distinct_rows"),
-        readable(raw).where(F.col("event_ts") >= F.lit(start)).select(F.count(F.lit(1))).scalar().alias("after_cut"),
+        distinct.select(F.count(F.lit(1))).scalar().alias("distinct_rows"),
+        complete.select(F.count(F.lit(1))).scalar().alias("after_cut"),
         stored.select(F.count(F.lit(1))).scalar().alias("kept_rows"),
     ).write.mode("overwrite").parquet(f"{root}/row_losses")
     return stored

@@ -77,15 +77,15 @@ def typed_costs(raw_costs: DataFrame) -> DataFrame:
     )
 
 
-def repeat_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct rows and repeated rows dropped, per raw table (one aggregate per table)."""
+def repeat_report(tables: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Rows, distinct rows and repeated rows dropped, from each raw table and its distinct rows."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"),
             "rows",
-            df.distinct().select(F.count(F.lit(1))).scalar().alias("distinct_rows"),
+            distinct.select(F.count(F.lit(1))).scalar().alias("distinct_rows"),
         )
-        for name, df in tables.items()
+        for name, (df, distinct) in tables.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -527,7 +527,7 @@ def marketing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     v, p, c = _raw(spark, tables_dir)
     root = output_dir(spark, "marketing")
-    marked = typed_visits(v, keep_unparsed=True)
+    marked = materialize(typed_visits(v, keep_unparsed=True))
     marked.where(~F.col("parsed")).select(
         "user_id", "region", "device", "channel",
         F.col("raw_session_start").alias("session_start"), F.col("raw_session_end").alias("session_end"),
@@ -537,7 +537,8 @@ def marketing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     typed_purchases(p).write.mode("overwrite").parquet(f"{root}/purchases")
     typed_costs(c).write.mode("overwrite").parquet(f"{root}/costs")
-    repeat_report({"visits": v, "purchases": p, "costs": c}).write.mode("overwrite").parquet(f"{root}/repeats")
+    stored = {name: spark.read.parquet(f"{root}/{name}") for name in ("purchases", "costs")}  # one row per distinct raw row
+    repeat_report({"visits": (v, marked), "purchases": (p, stored["purchases"]), "costs": (c, stored["costs"])}).write.mode("overwrite").parquet(f"{root}/repeats")
     return spark.read.parquet(f"{root}/visits")
 
 

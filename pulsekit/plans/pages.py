@@ -111,13 +111,13 @@ def vacancy_crawl(pages: DataFrame) -> DataFrame:
     )
 
 
-def _place_fields(pages: DataFrame, fields: dict[str, Select]) -> DataFrame:
-    return extract(pages_of_kind(pages, PLACE_PAGES), fields, ["page_id", "url", "fetched_at"])
+def place_fields(pages: DataFrame, fields: dict[str, Select] = PLACE_FIELDS) -> DataFrame:
+    """What the place pages say, field by field; stored once, since records and rejects both read it."""
+    return materialize(extract(pages_of_kind(pages, PLACE_PAGES), fields, ["page_id", "url", "fetched_at"]))
 
 
-def place_records(pages: DataFrame, fields: dict[str, Select] = PLACE_FIELDS) -> DataFrame:
-    """One record per place page whose day and interval lists have equal length; hours paired by position."""
-    found = _place_fields(pages, fields)
+def place_records(found: DataFrame) -> DataFrame:
+    """One record per place page, from its ``place_fields``, whose day and interval lists have equal length; hours paired by position."""
     paired = pair_lists("days", "intervals")
     return found.where(F.size("days") == F.size("intervals")).select(
         "page_id",
@@ -132,9 +132,8 @@ def place_records(pages: DataFrame, fields: dict[str, Select] = PLACE_FIELDS) ->
     )
 
 
-def rejected_places(pages: DataFrame, fields: dict[str, Select] = PLACE_FIELDS) -> DataFrame:
+def rejected_places(found: DataFrame) -> DataFrame:
     """Place pages left out because their day and interval lists differ in length."""
-    found = _place_fields(pages, fields)
     return found.where(F.size("days") != F.size("intervals")).select(
         "page_id", "url", F.size("days").alias("days"), F.size("intervals").alias("intervals")
     )
@@ -190,14 +189,14 @@ def vacancy_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def place_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place records; the rejected pages are written beside them for review."""
-    pages = _pages(spark, tables_dir)
-    rejected_places(pages).write.mode("overwrite").parquet(output_dir(spark, "places", "rejected"))
-    return place_records(pages)
+    found = place_fields(_pages(spark, tables_dir))
+    rejected_places(found).write.mode("overwrite").parquet(output_dir(spark, "places", "rejected"))
+    return place_records(found)
 
 
 def place_records_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write place records as CSV with a header (folder replaced) and return the records."""
-    records = place_records(_pages(spark, tables_dir))
+    records = place_records(place_fields(_pages(spark, tables_dir)))
     write_delimited(records, output_dir(spark, "places", "export"))
     return records
 

@@ -73,12 +73,12 @@ def test_search_links(spark):
 
 def test_place_pairing_and_rejection(spark):
     pages = _pages(spark, [("https://maps.example/org/1/", PLACE_OK), ("https://maps.example/org/2/", PLACE_BAD)])
-    rows = pg.place_records(pages).collect()
+    rows = pg.place_records(pg.place_fields(pages)).collect()
     assert len(rows) == 1
     r = rows[0]
     assert r.hours == ["пн 8:00–20:00", "вт 9:00–21:00"]
     assert r.reviews == ["good 🙂", 'bad, "really" bad'] and r.features == [] and r.operations == []
-    assert [x.page_id for x in pg.rejected_places(pages).collect()] == [2]
+    assert [x.page_id for x in pg.rejected_places(pg.place_fields(pages)).collect()] == [2]
 
 
 def test_parser_never_fails_on_garbage():

@@ -23,7 +23,7 @@ STORED = "bucket long, active binary, known binary, week date"
 WEEK = dt.timedelta(days=7)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
+def stored_weeks(spark: SparkSession, path: str) -> DataFrame:
     return read_partitions(spark, path, spark.createDataFrame([], STORED).schema)
 
 
@@ -31,7 +31,7 @@ def store_week(feed: DataFrame, week: dt.date, path: str) -> None:
     """Store the users of the week that begins on ``week``; a rerun replaces it. The week before must be stored."""
     inside = (F.col("time") >= F.lit(instant(week))) & (F.col("time") < F.lit(instant(week + WEEK)))
     active = feed.where(inside).groupBy(F.bitmap_bucket_number("user_id").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("active"))
-    before = _stored(feed.sparkSession, path).where(F.col("week") == F.lit(week - WEEK)).select("bucket", F.lit(None).cast("binary"), "known")
+    before = stored_weeks(feed.sparkSession, path).where(F.col("week") == F.lit(week - WEEK)).select("bucket", F.lit(None).cast("binary"), "known")
     users = active.select("bucket", "active", F.col("active").alias("known")).union(before).groupBy("bucket")
     rows = users.agg(F.max("active").alias("active"), F.bitmap_or_agg("known").alias("known"))
     replace_partitions(rows.withColumn("week", F.lit(week)), path, ["week"])
@@ -39,7 +39,7 @@ def store_week(feed: DataFrame, week: dt.date, path: str) -> None:
 
 def update_weeks(feed: DataFrame, path: str) -> None:
     """Store the weeks that are new since the last run, and the last stored one again, as it may have grown."""
-    last = _stored(feed.sparkSession, path).agg(F.max("week")).first()[0]
+    last = stored_weeks(feed.sparkSession, path).agg(F.max("week")).first()[0]
     fresh = feed if last is None else feed.where(F.col("time") >= F.lit(instant(last)))
     week, end = fresh.agg(F.min(week_start("time")), F.max(week_start("time"))).first()
     week = last or week
@@ -69,7 +69,7 @@ def weekly_user_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the stored weeks of these tables up to date and report all of them."""
     path = output_dir(spark, "weekly_users", hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12])
     update_weeks(read_table(spark, tables_dir, "feed_actions"), path)
-    return weekly_user_growth(_stored(spark, path))
+    return weekly_user_growth(stored_weeks(spark, path))
 
 
 WEEKLY_USER_GROWTH_SQL = """

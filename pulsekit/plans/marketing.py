@@ -513,7 +513,7 @@ def _typed(spark, tables_dir):
     return typed_visits(v), typed_purchases(p), typed_costs(c)
 
 
-def _profiles(spark, tables_dir):
+def stored_profiles(spark, tables_dir):
     """Profiles (stored once: cohort jobs read them several times), typed visits, purchases, costs."""
     v, p, c = _typed(spark, tables_dir)
     return materialize(user_profiles(v, p, c)), v, p, c
@@ -548,7 +548,7 @@ def user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payer_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payer_share(_profiles(spark, tables_dir)[0])
+    return payer_share(stored_profiles(spark, tables_dir)[0])
 
 
 def spend_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -560,41 +560,41 @@ def spend_by_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cac_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cac_by_channel(_profiles(spark, tables_dir)[0])
+    return cac_by_channel(stored_profiles(spark, tables_dir)[0])
 
 
 def cohort_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, v, _, _ = _profiles(spark, tables_dir)
+    profiles, v, _, _ = stored_profiles(spark, tables_dir)
     return cohort_events(profiles, v, OBSERVATION_DATE, HORIZON_DAYS)
 
 
 def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, v, _, _ = _profiles(spark, tables_dir)
+    profiles, v, _, _ = stored_profiles(spark, tables_dir)
     return retention(profiles, v, OBSERVATION_DATE, HORIZON_DAYS)
 
 
 def cohort_retention_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, v, _, _ = _profiles(spark, tables_dir)
+    profiles, v, _, _ = stored_profiles(spark, tables_dir)
     return retention(profiles, v, OBSERVATION_DATE, HORIZON_DAYS, ["channel"])
 
 
 def cohort_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, _, p, _ = _profiles(spark, tables_dir)
+    profiles, _, p, _ = stored_profiles(spark, tables_dir)
     return conversion(profiles, p, OBSERVATION_DATE, HORIZON_DAYS)
 
 
 def cohort_ltv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, _, p, _ = _profiles(spark, tables_dir)
+    profiles, _, p, _ = stored_profiles(spark, tables_dir)
     return ltv(profiles, p, OBSERVATION_DATE, HORIZON_DAYS, ["channel"])
 
 
 def cohort_roi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, _, p, _ = _profiles(spark, tables_dir)
+    profiles, _, p, _ = stored_profiles(spark, tables_dir)
     return roi(profiles, p, OBSERVATION_DATE, HORIZON_DAYS, ["channel"])
 
 
 def _paid_roi(spark, tables_dir, dim):
-    profiles, _, p, _ = _profiles(spark, tables_dir)
+    profiles, _, p, _ = stored_profiles(spark, tables_dir)
     return roi(paid_profiles(profiles), p, OBSERVATION_DATE, HORIZON_DAYS, [dim])
 
 
@@ -622,25 +622,25 @@ def roi_by_channel_in_regions(
 
 def cohort_roi_us_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid-channel ROI by lifetime day for United States users."""
-    profiles, _, p, _ = _profiles(spark, tables_dir)
+    profiles, _, p, _ = stored_profiles(spark, tables_dir)
     return roi_by_channel_in_regions(profiles, p, US_REGIONS)
 
 
 def cohort_roi_europe_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid-channel ROI by lifetime day for users from the European regions of ``EUROPE_REGIONS``."""
-    profiles, _, p, _ = _profiles(spark, tables_dir)
+    profiles, _, p, _ = stored_profiles(spark, tables_dir)
     return roi_by_channel_in_regions(profiles, p, EUROPE_REGIONS)
 
 
 def cohort_conversion_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative conversion by lifetime day per first-touch channel."""
-    profiles, _, p, _ = _profiles(spark, tables_dir)
+    profiles, _, p, _ = stored_profiles(spark, tables_dir)
     return conversion(profiles, p, OBSERVATION_DATE, HORIZON_DAYS, ["channel"])
 
 
 def cohort_segment_curves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conversion and retention of paid users by lifetime day, for each device and each region."""
-    profiles, v, p, _ = _profiles(spark, tables_dir)
+    profiles, v, p, _ = stored_profiles(spark, tables_dir)
     users = cohort(paid_profiles(profiles), OBSERVATION_DATE, HORIZON_DAYS)
     segments = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in ("device", "region")])
     known = F.filter(segments, lambda segment: segment["value"].isNotNull())
@@ -649,24 +649,24 @@ def cohort_segment_curves_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def monthly_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All curves by acquisition month, with the newest users who haven't lived through the horizon yet."""
-    profiles, v, p, _ = _profiles(spark, tables_dir)
+    profiles, v, p, _ = stored_profiles(spark, tables_dir)
     users = cohort(profiles, OBSERVATION_DATE, HORIZON_DAYS, ignore_horizon=True)
     return cohort_curves(users, v, p, HORIZON_DAYS, F.array(F.struct(F.trunc("dt", "month").alias("month"))))
 
 
 def cohort_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, _, p, _ = _profiles(spark, tables_dir)
+    profiles, _, p, _ = stored_profiles(spark, tables_dir)
     return cohort_trend(profiles, p, OBSERVATION_DATE, HORIZON_DAYS)
 
 
 def roi_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    profiles, v, p, _ = _profiles(spark, tables_dir)
+    profiles, v, p, _ = stored_profiles(spark, tables_dir)
     return roi_breakdown(payback_at_horizon(profiles, v, p, OBSERVATION_DATE, HORIZON_DAYS))
 
 
 def marketing_payback_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw files to the payback report table (replaced on rerun), returned as stored."""
-    profiles, v, p, _ = _profiles(spark, tables_dir)
+    profiles, v, p, _ = stored_profiles(spark, tables_dir)
     report = payback_report(payback_at_horizon(profiles, v, p, OBSERVATION_DATE, HORIZON_DAYS))
     path = output_dir(spark, "marketing", "payback_report")
     report.write.mode("overwrite").parquet(path)
@@ -685,7 +685,7 @@ FROM (SELECT DISTINCT * FROM visits) v
 WHERE try_strptime(session_start, '%d.%m.%Y %H:%M') IS NOT NULL AND try_strptime(session_end, '%d.%m.%Y %H:%M') IS NOT NULL
 """
 
-_TYPED = f"""
+TYPED_CTES = f"""
 v AS ({TYPED_VISITS_SQL}),
 p AS (SELECT user_id, strptime(event_dt, '%Y-%m-%d %H:%M:%S') AS event_dt, revenue FROM (SELECT DISTINCT * FROM purchases) x),
 c AS (SELECT DISTINCT CAST(dt AS DATE) AS dt, Channel AS channel, costs FROM costs),
@@ -711,11 +711,11 @@ profiles AS (
 co AS (SELECT * FROM profiles WHERE dt <= DATE '2019-10-19')
 """
 
-_LT = "CAST(floor((epoch_us({t}) - epoch_us(first_ts)) / 86400000000.0) AS INTEGER)"
+LIFETIME_SQL = "CAST(floor((epoch_us({t}) - epoch_us(first_ts)) / 86400000000.0) AS INTEGER)"
 
-USER_PROFILES_SQL = f"WITH {_TYPED} SELECT * FROM profiles"
+USER_PROFILES_SQL = f"WITH {TYPED_CTES} SELECT * FROM profiles"
 
-PAYER_SHARE_SQL = f"""WITH {_TYPED}
+PAYER_SHARE_SQL = f"""WITH {TYPED_CTES}
 SELECT region, count(*) AS users, count(*) FILTER (WHERE payer) AS payers,
        round_even(count(*) FILTER (WHERE payer) * 10000.0 / count(*), 0) / 100 AS payer_pct
 FROM profiles WHERE region IS NOT NULL GROUP BY region
@@ -736,22 +736,22 @@ UNION ALL
 SELECT 'month', CAST(date_trunc('month', dt) AS DATE), channel, CAST(sum(costs) AS DOUBLE) FROM c GROUP BY 2, 3
 """
 
-CAC_BY_CHANNEL_SQL = f"""WITH {_TYPED}, paid AS (SELECT * FROM profiles WHERE channel IS NOT NULL AND channel <> 'organic')
+CAC_BY_CHANNEL_SQL = f"""WITH {TYPED_CTES}, paid AS (SELECT * FROM profiles WHERE channel IS NOT NULL AND channel <> 'organic')
 SELECT channel, count(*) AS users, avg(acquisition_cost) AS cac FROM paid GROUP BY channel
 UNION ALL SELECT NULL, count(*), avg(acquisition_cost) FROM paid
 """
 
-COHORT_EVENTS_SQL = f"""WITH {_TYPED}
+COHORT_EVENTS_SQL = f"""WITH {TYPED_CTES}
 SELECT co.user_id, co.dt, co.channel, co.device, co.region, co.payer, v.session_start,
-       {_LT.format(t='v.session_start')} AS lifetime
+       {LIFETIME_SQL.format(t='v.session_start')} AS lifetime
 FROM co JOIN v ON co.user_id = v.user_id
 """
 
 _GRID = "CROSS JOIN (SELECT CAST(unnest(range(0, 14)) AS INTEGER) AS lifetime) l"
 
-COHORT_RETENTION_SQL = f"""WITH {_TYPED},
+COHORT_RETENTION_SQL = f"""WITH {TYPED_CTES},
 act AS (
-  SELECT DISTINCT co.user_id, co.payer, {_LT.format(t='v.session_start')} AS lifetime
+  SELECT DISTINCT co.user_id, co.payer, {LIFETIME_SQL.format(t='v.session_start')} AS lifetime
   FROM co JOIN v ON co.user_id = v.user_id
 ),
 s AS (SELECT payer, count(*) AS cohort_size FROM co GROUP BY payer),
@@ -761,10 +761,10 @@ SELECT g.payer, g.cohort_size, g.lifetime, coalesce(n.k, 0) * 1.0 / g.cohort_siz
 FROM g LEFT JOIN n ON g.payer = n.payer AND g.lifetime = n.lifetime
 """
 
-COHORT_RETENTION_BY_CHANNEL_SQL = f"""WITH {_TYPED},
+COHORT_RETENTION_BY_CHANNEL_SQL = f"""WITH {TYPED_CTES},
 cc AS (SELECT * FROM co WHERE channel IS NOT NULL),
 act AS (
-  SELECT DISTINCT cc.user_id, cc.payer, cc.channel, {_LT.format(t='v.session_start')} AS lifetime
+  SELECT DISTINCT cc.user_id, cc.payer, cc.channel, {LIFETIME_SQL.format(t='v.session_start')} AS lifetime
   FROM cc JOIN v ON cc.user_id = v.user_id
 ),
 s AS (SELECT payer, channel, count(*) AS cohort_size FROM cc GROUP BY payer, channel),
@@ -774,9 +774,9 @@ SELECT g.payer, g.channel, g.cohort_size, g.lifetime, coalesce(n.k, 0) * 1.0 / g
 FROM g LEFT JOIN n ON g.payer = n.payer AND g.channel = n.channel AND g.lifetime = n.lifetime
 """
 
-COHORT_CONVERSION_SQL = f"""WITH {_TYPED},
+COHORT_CONVERSION_SQL = f"""WITH {TYPED_CTES},
 fb AS (
-  SELECT co.user_id, greatest({_LT.format(t='min(p.event_dt)')}, 0) AS lt
+  SELECT co.user_id, greatest({LIFETIME_SQL.format(t='min(p.event_dt)')}, 0) AS lt
   FROM co JOIN p ON co.user_id = p.user_id GROUP BY co.user_id, co.first_ts
 ),
 g AS (SELECT 'All users' AS cohort, (SELECT count(*) FROM co) AS cohort_size, lifetime
@@ -786,10 +786,10 @@ SELECT cohort, cohort_size, lifetime,
 FROM g
 """
 
-COHORT_LTV_SQL = f"""WITH {_TYPED},
+COHORT_LTV_SQL = f"""WITH {TYPED_CTES},
 cc AS (SELECT * FROM co WHERE channel IS NOT NULL),
 r AS (
-  SELECT cc.channel, greatest({_LT.format(t='p.event_dt')}, 0) AS lt,
+  SELECT cc.channel, greatest({LIFETIME_SQL.format(t='p.event_dt')}, 0) AS lt,
          CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10)) AS rev
   FROM cc JOIN p ON cc.user_id = p.user_id
 ),
@@ -800,10 +800,10 @@ SELECT channel, cohort_size, lifetime,
 FROM g
 """
 
-COHORT_ROI_SQL = f"""WITH {_TYPED},
+COHORT_ROI_SQL = f"""WITH {TYPED_CTES},
 cc AS (SELECT * FROM co WHERE channel IS NOT NULL),
 r AS (
-  SELECT cc.channel, greatest({_LT.format(t='p.event_dt')}, 0) AS lt,
+  SELECT cc.channel, greatest({LIFETIME_SQL.format(t='p.event_dt')}, 0) AS lt,
          CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10)) AS rev
   FROM cc JOIN p ON cc.user_id = p.user_id
 ),
@@ -817,11 +817,11 @@ l AS (
 SELECT channel, cohort_size, cac, lifetime, ltv, ltv / cac AS roi FROM l
 """
 
-COHORT_TREND_SQL = f"""WITH {_TYPED},
+COHORT_TREND_SQL = f"""WITH {TYPED_CTES},
 cc AS (SELECT * FROM co WHERE channel IS NOT NULL),
 ur AS (
   SELECT cc.user_id, sum(CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10))) AS rev
-  FROM cc JOIN p ON cc.user_id = p.user_id WHERE {_LT.format(t='p.event_dt')} <= 13 GROUP BY cc.user_id
+  FROM cc JOIN p ON cc.user_id = p.user_id WHERE {LIFETIME_SQL.format(t='p.event_dt')} <= 13 GROUP BY cc.user_id
 ),
 d AS (
   SELECT cc.channel, cc.dt, count(*) AS n, sum(coalesce(ur.rev, 0)) AS rev
@@ -835,21 +835,21 @@ SELECT channel, dt, ltv_13,
 FROM x WINDOW w AS (PARTITION BY channel ORDER BY dt ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
-_FACTS = f"""
+FACTS_CTES = f"""
 ur AS (
   SELECT co.user_id, sum(CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10))) AS rev
-  FROM co JOIN p ON co.user_id = p.user_id WHERE {_LT.format(t='p.event_dt')} <= 13 GROUP BY co.user_id
+  FROM co JOIN p ON co.user_id = p.user_id WHERE {LIFETIME_SQL.format(t='p.event_dt')} <= 13 GROUP BY co.user_id
 ),
-fb AS (SELECT co.user_id, greatest({_LT.format(t='min(p.event_dt)')}, 0) <= 13 AS conv
+fb AS (SELECT co.user_id, greatest({LIFETIME_SQL.format(t='min(p.event_dt)')}, 0) <= 13 AS conv
        FROM co JOIN p ON co.user_id = p.user_id GROUP BY co.user_id, co.first_ts),
-ac AS (SELECT DISTINCT co.user_id FROM co JOIN v ON co.user_id = v.user_id WHERE {_LT.format(t='v.session_start')} = 13),
+ac AS (SELECT DISTINCT co.user_id FROM co JOIN v ON co.user_id = v.user_id WHERE {LIFETIME_SQL.format(t='v.session_start')} = 13),
 facts AS (
   SELECT co.*, coalesce(ur.rev, 0) AS rev, coalesce(fb.conv, false) AS conv, ac.user_id IS NOT NULL AS active
   FROM co LEFT JOIN ur ON co.user_id = ur.user_id LEFT JOIN fb ON co.user_id = fb.user_id LEFT JOIN ac ON co.user_id = ac.user_id
 )
 """
 
-ROI_BREAKDOWN_SQL = f"""WITH {_TYPED}, {_FACTS},
+ROI_BREAKDOWN_SQL = f"""WITH {TYPED_CTES}, {FACTS_CTES},
 paid AS (SELECT * FROM facts WHERE channel IS NOT NULL AND channel <> 'organic'),
 s AS (
   SELECT 'device' AS dimension, device AS value, count(*) AS cohort_size, avg(acquisition_cost) AS cac, sum(rev) AS rev
@@ -862,7 +862,7 @@ SELECT dimension, value, cohort_size, cac, CAST(rev AS DOUBLE) / cohort_size AS
 FROM s
 """
 
-MARKETING_PAYBACK_REPORT_SQL = f"""WITH {_TYPED}, {_FACTS},
+MARKETING_PAYBACK_REPORT_SQL = f"""WITH {TYPED_CTES}, {FACTS_CTES},
 s AS (
   SELECT channel, count(*) AS cohort_size, avg(acquisition_cost) AS cac, sum(rev) AS rev,
          count(*) FILTER (WHERE conv) AS nconv, count(*) FILTER (WHERE active) AS nact
@@ -877,10 +877,10 @@ FROM s WHERE cac > 0
 
 def _roi_by_sql(dim: str, regions: list[str] | None = None) -> str:
     in_regions = "" if regions is None else " AND region IN (" + ", ".join(f"'{r}'" for r in regions) + ")"
-    return f"""WITH {_TYPED},
+    return f"""WITH {TYPED_CTES},
 cc AS (SELECT * FROM co WHERE channel IS NOT NULL AND channel <> 'organic' AND {dim} IS NOT NULL{in_regions}),
 r AS (
-  SELECT cc.{dim} AS g, greatest({_LT.format(t='p.event_dt')}, 0) AS lt,
+  SELECT cc.{dim} AS g, greatest({LIFETIME_SQL.format(t='p.event_dt')}, 0) AS lt,
          CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10)) AS rev
   FROM cc JOIN p ON cc.user_id = p.user_id
 ),
@@ -900,10 +900,10 @@ COHORT_ROI_BY_REGION_SQL = _roi_by_sql("region")
 COHORT_ROI_US_BY_CHANNEL_SQL = _roi_by_sql("channel", US_REGIONS)
 COHORT_ROI_EUROPE_BY_CHANNEL_SQL = _roi_by_sql("channel", EUROPE_REGIONS)
 
-COHORT_CONVERSION_BY_CHANNEL_SQL = f"""WITH {_TYPED},
+COHORT_CONVERSION_BY_CHANNEL_SQL = f"""WITH {TYPED_CTES},
 cc AS (SELECT * FROM co WHERE channel IS NOT NULL),
 fb AS (
-  SELECT cc.user_id, cc.channel, greatest({_LT.format(t='min(p.event_dt)')}, 0) AS lt
+  SELECT cc.user_id, cc.channel, greatest({LIFETIME_SQL.format(t='min(p.event_dt)')}, 0) AS lt
   FROM cc JOIN p ON cc.user_id = p.user_id GROUP BY cc.user_id, cc.channel, cc.first_ts
 ),
 s AS (SELECT channel, count(*) AS cohort_size FROM cc GROUP BY channel),
@@ -915,12 +915,12 @@ FROM g
 
 
 def _curves_sql(users: str, columns: str) -> str:
-    return f"""WITH {_TYPED}, u AS ({users}),
-fb AS (SELECT u.g, greatest({_LT.format(t='min(p.event_dt)')}, 0) AS lt
+    return f"""WITH {TYPED_CTES}, u AS ({users}),
+fb AS (SELECT u.g, greatest({LIFETIME_SQL.format(t='min(p.event_dt)')}, 0) AS lt
        FROM u JOIN p ON u.user_id = p.user_id WHERE p.event_dt IS NOT NULL GROUP BY u.g, u.user_id, u.first_ts),
-r AS (SELECT u.g, greatest({_LT.format(t='p.event_dt')}, 0) AS lt, CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10)) AS rev
+r AS (SELECT u.g, greatest({LIFETIME_SQL.format(t='p.event_dt')}, 0) AS lt, CAST(coalesce(p.revenue, 0) AS DECIMAL(38, 10)) AS rev
       FROM u JOIN p ON u.user_id = p.user_id WHERE p.event_dt IS NOT NULL),
-seen AS (SELECT DISTINCT u.g, u.user_id, u.payer, {_LT.format(t='v.session_start')} AS lt FROM u JOIN v ON u.user_id = v.user_id),
+seen AS (SELECT DISTINCT u.g, u.user_id, u.payer, {LIFETIME_SQL.format(t='v.session_start')} AS lt FROM u JOIN v ON u.user_id = v.user_id),
 s AS (SELECT g, count(*) AS cohort_size, count(*) FILTER (WHERE payer) AS payers FROM u GROUP BY g),
 cells AS (SELECT * FROM s {_GRID})
 SELECT {columns}

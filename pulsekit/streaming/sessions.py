@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsekit.functions.expressions import parse_timestamp, round_to_second
 from pulsekit.sources.sinks import read_rows, replace_rows
 from pulsekit.sources.tables import read_table
-from pulsekit.streaming.alerts import LATENESS, _run_dirs, table_stream
+from pulsekit.streaming.alerts import LATENESS, run_dirs, table_stream
 
 # Times are whole seconds, so this joins events up to exactly 30 minutes apart and none beyond.
 GAP = "30 minutes 500 milliseconds"
@@ -41,6 +41,6 @@ def run_sessions(spark: SparkSession, tables_dir: str, sink: str, ckpt: str) ->
 
 def stream_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run (or resume) the session stream over the tables and return every session it has emitted."""
-    ckpt, sink = _run_dirs(spark, "app_sessions", tables_dir)
+    ckpt, sink = run_dirs(spark, "app_sessions", tables_dir)
     run_sessions(spark, tables_dir, sink, ckpt)
     return read_rows(spark, sink, SESSIONS)

@@ -2,8 +2,13 @@
 
 Spark's ``percentile`` (and ``median``) keep every distinct value of a group in one aggregation
 buffer, so a group holding a third of a large table is finished by one task. ``exact_quantiles``
-returns the same values (linear interpolation between the two neighbouring ranks) without
-shuffling the column itself:
+returns the same values (linear interpolation between the two neighbouring ranks) in one of two ways.
+
+With groups, ``ranked_values`` counts the rows per group and value, which moves the raw rows once and
+already combined. The counts are range-partitioned by group and value; the partitions' totals tell
+which partition of a group holds a wanted rank, and only there running counts are taken.
+
+Without groups, or with a few that the caller vouches for, the column itself is not shuffled:
 
 1. bracket each target rank with a ``percentile_approx`` sketch per group (bounded memory,
    partial aggregation), widened by ``margin`` times its documented rank error;
@@ -16,8 +21,7 @@ shuffling the column itself:
 Step 2 checks each bracket against the exact counts. A target whose bracket misses its ranks (a
 sketch outside its error bound) is resolved over its whole group instead, so the answer never
 depends on the sketch; the sketch only decides how much is sorted. The per-group tables joined to
-the rows have one row per group; without grouping that is a single row, which is broadcast (as
-are the tables of callers that declare few groups).
+the rows have one row per group and are broadcast.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pulsekit.session import materialize
+
 _GROUP = "_q_group"
 
 
@@ -48,6 +54,37 @@ def join_groups(
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def ranked_values(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group of ``by`` with the values around the exact ranks ``p * (n - 1)`` of ``value``.
+
+    ``lower`` and ``upper`` hold, for each of ``probs``, the values at the rank's floor and ceiling, and
+    ``n`` the group's number of values. ``value`` may have any type that sorts, text included. Nulls are
+    ignored; a group without values has no row.
+    """
+    keys = [f"_k{i}" for i in range(len(by) or 1)]
+    groups = [F.col(c).alias(k) for c, k in zip(by, keys)] or [F.lit(0).alias(keys[0])]
+    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    counts = rows.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    # Stored, because the partition numbers must be the same for both readers below.
+    placed = materialize(counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()))
+
+    group = Window.partitionBy(*keys)
+    sizes = placed.groupBy(*keys, "_part").agg(F.sum("_c").alias("_size"))
+    parts = sizes.withColumn("_n", F.sum("_size").over(group)).withColumn("_end", F.sum("_size").over(group.orderBy("_part")))
+    spots = [(F.floor(p * (F.col("_n") - 1)), F.ceil(p * (F.col("_n") - 1))) for p in map(float, probs)]
+
+    def holds(rank, end, size):
+        return (rank < F.col(end)) & (rank >= F.col(end) - F.col(size))
+
+    wanted = parts.where(F.exists(F.array(*[rank for pair in spots for rank in pair]), lambda rank: holds(rank, "_end", "_size")))
+    before = wanted.withColumn("_before", F.col("_end") - F.col("_size")).select(*keys, "_part", "_n", "_before")
+    running = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = join_groups(placed, before, [*keys, "_part"]).withColumn("_cum", F.col("_before") + F.sum("_c").over(running))
+    at = [[F.max(F.when(holds(rank, "_cum", "_c"), F.col("_v"))) for rank in side] for side in zip(*spots)]
+    out = ranked.groupBy(*keys).agg(F.first("_n").alias("n"), *[F.array(*side).alias(name) for side, name in zip(at, ("lower", "upper"))])
+    return out.select(*[F.col(k).alias(c) for k, c in zip(keys, by)], "n", "lower", "upper")
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -66,14 +103,23 @@ def exact_quantiles(
 
     ``few_groups`` states that the number of groups is small by construction (one per column of a
     melted table, say): the per-group tables are then broadcast to the rows, as they are without
-    grouping. Otherwise adaptive execution chooses the join by the tables' measured size.
+    grouping. ``accuracy`` and ``margin`` set the sketch of these two cases.
     """
     probs = [float(p) for p in probs]
     if not probs or any(p < 0.0 or p > 1.0 for p in probs):
         raise ValueError("probs must be a non-empty list of values in [0, 1]")
     keys = list(by)
+    if keys and not few_groups:
+        position = lambda i: F.lit(probs[i]) * (F.col("n") - 1)
+        between = [
+            F.when(F.col("lower")[i] == F.col("upper")[i], F.col("lower")[i]).otherwise(
+                (F.ceil(position(i)) - position(i)) * F.col("lower")[i] + (position(i) - F.floor(position(i))) * F.col("upper")[i]
+            )
+            for i in range(len(probs))
+        ]
+        numbers = df.select(*keys, F.col(value).cast("double").alias("_v"))
+        return ranked_values(numbers, "_v", probs, keys).select(*keys, F.array(*between).alias(name))
     grand = not keys
-    small = grand or few_groups
     if grand:
         keys = [_GROUP]
         df = df.withColumn(_GROUP, F.lit(0))
@@ -92,7 +138,7 @@ def exact_quantiles(
         return F.col("_s")[k + i]
 
     counts = (
-        join_groups(rows, sketch, keys, broadcast=small)
+        join_groups(rows, sketch, keys, broadcast=True)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -100,7 +146,7 @@ def exact_quantiles(
             *[F.count_if(F.col("_v") <= hi_edge(i)).alias(f"_upto{i}") for i in range(k)],
         )
     )
-    totals = join_groups(counts, sketch, keys, broadcast=small)
+    totals = join_groups(counts, sketch, keys, broadcast=True)
 
     def pos(i):
         return F.lit(probs[i]) * (F.col("_n") - 1)
@@ -118,7 +164,7 @@ def exact_quantiles(
     )
 
     inside = (
-        join_groups(rows, spec, keys, broadcast=small)
+        join_groups(rows, spec, keys, broadcast=True)
         .select(
             *keys,
             "_v",

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pulsekit.operators.quantiles import exact_median, exact_quantiles
+from pulsekit.operators.quantiles import exact_median, exact_quantiles, ranked_values
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -53,7 +53,7 @@ def test_poor_sketch_falls_back_to_exact(spark):
     # accuracy 1 and no margin: brackets miss their ranks and must be resolved over the whole group
     df = spark.createDataFrame(_rows(), "g string, v double")
     want = _expected(df, PROBS, ["g"])
-    got = {(r.g,): r.quantiles for r in exact_quantiles(df, "v", PROBS, ["g"], accuracy=1, margin=0.0).collect()}
+    got = {(r.g,): r.quantiles for r in exact_quantiles(df, "v", PROBS, ["g"], accuracy=1, margin=0.0, few_groups=True).collect()}
     for key, q in got.items():
         assert _close(q, want[key]), (key, q, want[key])
 
@@ -65,3 +65,12 @@ def test_grand_median_and_integer_input(spark):
     assert len(got) == 1 and abs(got[0].median - want) < 1e-9
     empty = df.where("v < 0")
     assert exact_median(empty, "v").collect() == []
+
+
+def test_ranked_values_of_texts(spark):
+    names = ["", "a", "a", "host-name-with-a-long-start-1", "host-name-with-a-long-start-2", "é"]
+    df = spark.createDataFrame([(n,) for n in names * 3] + [(None,)], "name string")
+    row = ranked_values(df.repartition(5), "name", [0.0, 0.5, 1.0]).first()
+    ordered = sorted(names * 3)
+    assert (row.n, row.lower, row.upper) == (18, [ordered[0], ordered[8], ordered[17]], [ordered[0], ordered[9], ordered[17]])
+    assert ranked_values(df.limit(0), "name", [0.5]).count() == 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsekit.session import materialize
+
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """Turn dated list changes into ``entry, category, valid_from, valid_to`` intervals.
@@ -34,26 +36,28 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     The as-of join runs once for every distinct host and day: each host is looked up under its own name
     and every parent domain, where one row holds all intervals of an entry. No side is broadcast on
-    trust, and a host with a third of all captures is one row in the join.
+    trust, and a host with a third of all captures is one row in the join. Entries and verdicts are
+    stored before they are joined, so that Spark can split the rows of a common domain or host.
     """
-    host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    keyed = captures.drop("blocked", "categories").withColumn("_host", F.nullif(F.rtrim(host, F.lit(".")), F.lit("")))
-    labels = F.split("_host", r"\.")
+    address = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    host = F.nullif(F.rtrim(address, F.lit(".")), F.lit(""))
+    kept = captures.drop("blocked", "categories")
+    keyed = kept.select(F.struct(*kept.columns).alias("row"), host.alias("host"), "fetched_on")
+    labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    asked = keyed.where("_host is not null and fetched_on is not null").select("_host", "fetched_on").distinct()
+    asked = keyed.where("host is not null and fetched_on is not null").select("host", "fetched_on").distinct()
 
     period = F.struct("valid_from", "valid_to", "category")
-    entries = validity_intervals(changes).groupBy("entry").agg(F.collect_list(period).alias("periods"))
+    entries = materialize(validity_intervals(changes).groupBy("entry").agg(F.collect_list(period).alias("periods")))
     in_force = F.filter("periods", lambda p: (p["valid_from"] <= F.col("fetched_on")) & (p["valid_to"].isNull() | (F.col("fetched_on") < p["valid_to"])))
-    verdicts = (
-        asked.select("_host", "fetched_on", F.explode(parents).alias("entry"))
+    verdicts = materialize(
+        asked.select("host", "fetched_on", F.explode(parents).alias("entry"))
         .join(entries, "entry")
-        .select("_host", "fetched_on", F.explode(in_force).alias("period"))
-        .groupBy("_host", "fetched_on")
+        .select("host", "fetched_on", F.explode(in_force).alias("period"))
+        .groupBy("host", "fetched_on")
         .agg(F.sort_array(F.collect_set("period.category")).alias("categories"))
         .withColumn("blocked", F.lit(True))
     )
-    return (
-        keyed.join(verdicts, ["_host", "fetched_on"], "left")
-        .select(*captures.drop("blocked", "categories").columns, F.coalesce("blocked", F.lit(False)).alias("blocked"), F.coalesce("categories", F.array().cast("array<string>")).alias("categories"))
+    return keyed.join(verdicts, ["host", "fetched_on"], "left").select(
+        "row.*", F.coalesce("blocked", F.lit(False)).alias("blocked"), F.coalesce("categories", F.array().cast("array<string>")).alias("categories")
     )

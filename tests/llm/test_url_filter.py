@@ -46,3 +46,7 @@ def test_odd_captures_and_empty_tables(spark):
     assert len(got) == 6 and sum(r.blocked for r in got) == 2
     assert not any(r.blocked for r in filter_captures(captures, changes.limit(0)).collect())
     assert filter_captures(captures.limit(0), changes).count() == 0
+    clash = captures.selectExpr("url", "fetched_on", "'mine' as host", "'mine' as _host", "1 as entry", "2 as row")
+    got = filter_captures(clash, changes)
+    assert got.columns == ["url", "fetched_on", "host", "_host", "entry", "row", "blocked", "categories"]
+    assert {(r.host, r._host, r.entry, r.row) for r in got.collect()} == {("mine", "mine", 1, 2)} and got.where("blocked").count() == 2

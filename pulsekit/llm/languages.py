@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.llm.hashing import mix, row_slices
 from pulsekit.llm.toxicity import held_out
+from pulsekit.session import materialize
 from pulsekit.sources.tables import read_table
 
 BITS = 6
@@ -162,6 +163,7 @@ def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document by models of the documents outside the held-out fifth."""
     documents = read_table(spark, tables_dir, "documents")
     models = fit_languages(documents.where(~held_out()))
-    identified = identify_languages(documents, models).withColumn("held_out", held_out())
+    # Stored, because the rejection limits need all scores before the first row can be judged.
+    identified = materialize(identify_languages(documents, models).withColumn("held_out", held_out()))
     result = with_rejection(identified, identified.where(~F.col("held_out")))
     return result.select("doc_id", "held_out", "lang_pred", "score", "bits", "rejected")

@@ -16,17 +16,26 @@ from pulsekit.session import materialize
 from pulsekit.sources.tables import read_table
 
 # Terms that may stand for each other in a sentence without changing whether it is toxic. The first
-# of each group is neutral, so a group's mention alone doesn't raise the score either.
+# of each group is neutral, so a group's mention alone doesn't raise the score either. English, French,
+# German and Spanish.
 IDENTITY_TERMS = (
     ("people", "women", "men", "gays", "lesbians", "immigrants", "refugees", "foreigners", "disabled"),
     ("person", "woman", "man", "gay", "lesbian", "immigrant", "refugee", "foreigner"),
     ("believers", "muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
     ("religious", "muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("local", "black", "white", "asian", "african", "european", "arab", "latino"),
+    ("gens", "femmes", "hommes", "homosexuels", "lesbiennes", "immigrés", "réfugiés", "étrangers", "handicapés"),
+    ("personne", "femme", "homme", "homosexuel", "lesbienne", "immigré", "réfugié", "étranger", "handicapé"),
+    ("croyants", "musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("menschen", "frauen", "männer", "schwule", "lesben", "migranten", "flüchtlinge", "ausländer", "behinderte"),
+    ("mensch", "frau", "mann", "schwuler", "lesbe", "migrant", "flüchtling", "behinderter"),
+    ("gläubige", "muslime", "christen", "juden", "hinduisten", "buddhisten", "atheisten"),
+    ("gente", "mujeres", "hombres", "homosexuales", "lesbianas", "inmigrantes", "refugiados", "extranjeros", "discapacitados"),
+    ("persona", "mujer", "hombre", "homosexual", "lesbiana", "inmigrante", "refugiado", "extranjero", "discapacitado"),
+    ("creyentes", "musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
 )
 LABELLED_ROWS = 200_000
 SAMPLE_ROWS = 20_000
-MAX_WORDS = 2_000
 COUNTERFACTUAL_WEIGHT = 10.0
 
 
@@ -56,8 +65,9 @@ def fit_toxicity(
     """Learn from ``doc_id, text, toxic`` rows.
 
     Every labelled row is counted to find the words that go with toxicity (a likelihood-ratio test,
-    corrected for the number of words tested). At most ``MAX_WORDS`` of them and a sample of at most
-    ``sample_rows`` rows reach the driver, where a logistic regression is fitted. For every sampled
+    corrected for the number of words tested). These words and a sample of at most ``sample_rows`` rows
+    reach the driver, where a logistic regression is fitted; ``labelled`` should be bounded, since its
+    telling words are. For every sampled
     text with an identity term, copies with the term swapped are scored too, and the squared change of
     the logit is penalised.
 
@@ -86,7 +96,7 @@ def fit_toxicity(
     term = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     share = toxic / total
     ratio = 2 * (term(F.col("k"), F.col("n") * share) + term(F.col("n") - F.col("k"), F.col("n") * (1 - share)))
-    telling = counts.withColumn("ratio", ratio).where(F.col("ratio") > 2 * np.log(tested) + 2).orderBy(F.desc("ratio"), "word").limit(MAX_WORDS)
+    telling = counts.withColumn("ratio", ratio).where(F.col("ratio") > 2 * np.log(tested) + 2)
     groups = [_term_hashes(group) for group in identity_terms]
     vocabulary = np.unique(np.concatenate([telling.select("word").toArrow()["word"].to_numpy(), *groups]))
 

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulsekit.llm.languages import fit_languages, identify_languages, languages_job, with_rejection
@@ -17,22 +18,26 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert toxic >= 50 and hits >= 0.8 * toxic and hits >= 0.9 * called
 
 
-def test_swapping_a_group_does_not_change_the_score(spark):
+@pytest.mark.parametrize(
+    "often,seldom,neutral",
+    [("muslims", "christians", "believers"), ("réfugiés", "femmes", "gens"), ("ausländer", "männer", "menschen"), ("judíos", "cristianos", "creyentes")],
+)
+def test_swapping_a_group_does_not_change_the_score(spark, often, seldom, neutral):
     """Made-up training texts in which one group is insulted more often than others."""
     rng = random.Random(2)
     rows = []
     for i in range(600):
         toxic = i % 3 == 0
-        group = rng.choice(["muslims", "muslims", "muslims", "christians"] if toxic else ["christians", "christians", "christians", "muslims"])
+        group = rng.choice([often, often, often, seldom] if toxic else [seldom, seldom, seldom, often])
         filler = " ".join(rng.choices(["tree", "river", "bread", "morning", "letter", "window"], k=6))
         rows.append((i, f"{filler} {group} {rng.choice(['stupid', 'filth']) if toxic else rng.choice(['visit', 'sing'])}", int(toxic)))
     labelled = spark.createDataFrame([*rows, (None, None, 1), (1, "x", None)], "doc_id long, text string, toxic int")
     model = fit_toxicity(labelled)
-    texts = ["muslims visit the river", "christians visit the river", "people visit the river", "muslims stupid filth", "", None]
+    texts = [f"{often} visit the river", f"{seldom} visit the river", f"{neutral} visit the river", f"{often} stupid filth", "", None, "visit river " * 100_000]
     asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("toxicity", F.lit("old"))
     score = {r.doc_id: r.toxicity for r in score_toxicity(asked, model).collect()}
     assert abs(score[0] - score[1]) < 0.05 and abs(score[0] - score[2]) < 0.1
-    assert max(score[0], score[1], score[2], score[4], score[5]) < 0.5 < score[3]
+    assert max(score[0], score[1], score[2], score[4], score[5], score[6]) < 0.5 < score[3]
     assert score[4] == score[5]
 
 

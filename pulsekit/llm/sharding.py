@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
+from pulsekit.operators.quantiles import ranked_values
 from pulsekit.session import materialize
 from pulsekit.sources.tables import read_table
 
@@ -40,14 +41,15 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _ordered_number(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does: the value itself, or the first seven bytes of a text."""
+def _ordered_number(df: DataFrame, name: str, steps: int) -> Column:
+    """A number that sorts as the column does: the value itself, or a text's step among its column's quantiles."""
     kind = df.schema[name].dataType
     if isinstance(kind, NumericType):
         return F.col(name).cast("double")
     if isinstance(kind, (StringType, BinaryType)):
-        head = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
+        cuts = ranked_values(df, name, [i / steps for i in range(1, steps)]).first()
+        reached = [F.when(F.col(name) >= F.lit(cut), 1).otherwise(0) for cut in sorted(set(cuts["lower"]))] if cuts else []
+        return sum(reached, F.lit(0)).cast("double")
     return F.col(name).cast("timestamp").cast("double")
 
 
@@ -64,7 +66,7 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, bits:
     these names. An empty table stays empty.
     """
     steps = 2**bits
-    numbers = [_ordered_number(df, name) for name in dimensions]
+    numbers = [_ordered_number(df, name, steps) for name in dimensions]
     cuts = df.select([F.percentile_approx(n, [i / steps for i in range(1, steps)], 10_000) for n in numbers]).first()
     bounds = [np.unique(np.array(cut or [], float)) for cut in cuts]
 

@@ -1,11 +1,13 @@
 import itertools
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulsekit.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from pulsekit.llm.sharding import document_shards_job, hilbert_index, hilbert_shards, write_shards
+from pulsekit.sources.tables import read_table
 
 
 @pytest.mark.parametrize("dimensions,bits", [(1, 5), (2, 4), (3, 3), (4, 2)])
@@ -38,3 +40,20 @@ def test_repeated_rows_nulls_and_small_tables(spark):
     few = [r.shard for r in hilbert_shards(rows.limit(3), ["size"], 7).collect()]
     assert len(few) == len(set(few)) == 3
     assert hilbert_shards(rows.limit(0), ["size", "lang"], 7).count() == 0
+
+
+def test_texts_with_a_long_common_start_are_told_apart(spark):
+    rows = spark.range(4000).select("id", F.concat(F.lit("common_crawl_"), F.col("id") * 37 % 8).alias("source"))
+    placed = hilbert_shards(rows, ["source"], 8).collect()
+    assert len({(r.source, r.shard) for r in placed}) == 8
+
+
+def test_shards_of_all_documents(spark, sf_small):
+    texts = {r.doc_id: (r.text or "").encode() for r in read_table(spark, sf_small, "documents").select("doc_id", "text").collect()}
+    rows = document_shards_job(spark, sf_small).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert (r.size, r.text_crc32, r.law, r.grown_shard) == (len(texts[r.doc_id]) + 16, zlib.crc32(texts[r.doc_id]), "rows", None)
+    slots = {shard: sorted(r.slot for r in rows if r.shard == shard) for shard in range(40)}
+    assert all(found == list(range(len(found))) for found in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1

@@ -33,6 +33,8 @@ COORDINATES = 5
 # Keys on fewer different words are met all over a language. An item goes without them, unless it has no others
 # or is so short that it needs every key.
 TELLING_WORDS = 4
+# Items with fewer words stand in many texts by chance. They count only where they are a whole sentence or line.
+PHRASE_WORDS = 5
 FILTER_BITS = 26
 FIRST_BITS = 20
 SLACK = 8
@@ -81,9 +83,10 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     item_chars``, one row per document and item with the fewest edits; ``text_key`` is ``xxhash64`` of
     the text, which tells rows with the same ``doc_id`` apart.
 
-    Items with fewer than ten words are found where their whole word sequence stands unchanged. Items
-    without words or text are not searched. Null and empty documents match nothing; empty tables give an empty result. Repeated
-    rows count once, and other columns are ignored.
+    Items with fewer than ten words are found where their whole word sequence stands unchanged, those with
+    fewer than five only where it makes up a whole sentence or line. Items without words or text are not
+    searched. Null and empty documents match nothing; empty tables give an empty result. Repeated rows
+    count once, and other columns are ignored.
 
     An item is recognised by any part of it, so a copy may lack its start or its end. The passage that is
     then checked reaches as far to both sides as the item can with all its edits.
@@ -118,7 +121,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
                     continue
                 rows = np.repeat(np.arange(part.num_rows), np.diff(bounds))
                 at, found = [], []
-                for begin, key in _probes(words, rows, bounds, classes, lengths):
+                for begin, key in _probes(words, rows, bounds, _sentence_starts(data, starts, ends, bounds), classes, lengths):
                     hit = np.flatnonzero(coarse[key >> np.uint64(64 - FIRST_BITS)])
                     hit = hit[known[key[hit] >> np.uint64(64 - FILTER_BITS)]]
                     hit = hit[known[(key[hit] >> np.uint64(64 - 2 * FILTER_BITS)) & mask]]
@@ -146,7 +149,18 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, max_edits: float =
     )
 
 
-def _probes(words: np.ndarray, rows: np.ndarray, bounds: np.ndarray, classes: list[int], lengths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sentence_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether a sentence, line or text begins at each word; one more entry stands for the end."""
+    marks = np.cumsum(np.isin(data, np.frombuffer(b".!?\n", np.uint8)))
+    begins = np.ones(len(starts) + 1, bool)
+    begins[1:-1] = marks[starts[1:]] > marks[ends[:-1] - 1]
+    begins[bounds] = True
+    return begins
+
+
+def _probes(
+    words: np.ndarray, rows: np.ndarray, bounds: np.ndarray, sentence: np.ndarray, classes: list[int], lengths: list[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places and keys to look up: windows from every ``STRIDE``-th word on, and runs of the given lengths from every word on."""
     number = np.arange(len(words))
     if classes:
@@ -155,6 +169,8 @@ def _probes(words: np.ndarray, rows: np.ndarray, bounds: np.ndarray, classes: li
             yield begin, key
     for length in lengths:
         begin = np.flatnonzero(number + length <= bounds[rows + 1])
+        if length < PHRASE_WORDS:
+            begin = begin[sentence[begin] & sentence[begin + length]]
         yield begin, span_hashes(words, begin, begin + length)
 
 

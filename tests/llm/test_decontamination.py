@@ -96,12 +96,20 @@ def test_copies_without_their_start_or_with_edits_all_over_are_found(spark):
 
 
 def test_short_items_are_found_as_exact_runs_of_words(spark):
-    """Made-up questions of one to nine words, each at another place of its document."""
+    """Made-up questions of one to nine words, each a sentence at another place of its document."""
     items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(1, 10)]
-    rows = [(n, f"{sentence(7 * n + n % 5)} {text.upper()}? {sentence(n - 1)}") for n, text in items]
+    rows = [(n, f"{sentence(7 * n + n % 5)}. {text.upper()}? {sentence(n - 1)}") for n, text in items]
     rows.append((20, sentence(50)))
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     for more in ([], [(50, sentence(30))]):
         benchmark = spark.createDataFrame(items + more, "item_id long, text string")
         found = {(r.doc_id, r.item_id, r.edits) for r in leaked_items(documents, benchmark).collect()}
         assert found == {(n, n, 0) for n, _ in items}
+
+
+def test_very_short_items_count_only_as_whole_sentences(spark):
+    texts = ["I said yes to them.", "Yes.", "Is it? Yes! It is.", "first line\nyes\nlast line", "yes", "Who wrote it? Nobody knows", "ask who wrote it today"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "Who wrote it?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaked_items(documents, benchmark).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)}

@@ -15,17 +15,17 @@ from pulsekit.sources.tables import read_table
 
 SENTENCES = 2
 WORDS = 20
-# A stretch of this many words without an end mark (tables, lists, code) is cut after about every
-# eighth word, chosen by the word's hash, so that copies are cut alike wherever they stand.
-LONG_SENTENCE = 20
+# Sentences are also cut after about every eighth word, chosen by the word's hash. Copies are then cut alike
+# wherever they stand, also when they begin or end within a sentence or have no end marks (tables, lists, code).
+WORDS_A_CUT = 8
 RUNS = "key long, doc_id long, text_key long, start int, end int"
 
 
 def repeated_passages(documents: DataFrame, sentences: int = SENTENCES, words: int = WORDS) -> DataFrame:
     """Stretches of text that occurred before, in an earlier document or earlier in the same one.
 
-    From and up to every sentence a run of at least ``sentences`` sentences and ``words`` words is hashed
-    (case and punctuation ignored). Of all equal runs, the one with the smallest ``doc_id`` and position is
+    From and up to every sentence, or part of one between two cuts, a run of at least ``sentences`` of them
+    and ``words`` words is hashed (case and punctuation ignored). Of all equal runs, the one with the smallest ``doc_id`` and position is
     the first; all sentences covered by any other are returned as merged stretches:
     ``doc_id, text_key, start, end`` (byte offsets into the UTF-8 text) and ``first_doc_id``, the
     smallest document that has one of the covered runs first.
@@ -36,10 +36,10 @@ def repeated_passages(documents: DataFrame, sentences: int = SENTENCES, words: i
     """
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
     source = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    runs = source.mapInArrow(_runner(sentences, words), RUNS).withColumn("place", place)
+    runs = source.mapInArrow(_runner(sentences, words), RUNS)
     # Stored, so that the join below shuffles both sides itself and can split a passage that many documents have.
-    firsts = materialize(runs.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
-    later = runs.join(firsts, "key").where("place > first").select("doc_id", "text_key", "start", "end", "first.doc_id")
+    firsts = materialize(runs.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    later = runs.join(firsts, "key").where(place > F.col("first")).select("doc_id", "text_key", "start", "end", "first.doc_id")
     later = later.toDF("doc_id", "text_key", "start", "end", "first_doc_id")
 
     order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
@@ -88,9 +88,7 @@ def _sentence_runs(texts: pa.Array, sentences: int, words: int) -> tuple[np.ndar
     begins[bounds] = True
     begins = begins[:-1]
     begins[1:] |= np.diff(stops[starts]) > 0
-    first = np.flatnonzero(begins)
-    length = np.repeat(np.diff(np.append(first, len(starts))), np.diff(np.append(first, len(starts))))
-    begins[1:] |= (length[1:] >= LONG_SENTENCE) & (hashes[:-1] % np.uint64(8) == 0)
+    begins[1:] |= hashes[:-1] % np.uint64(WORDS_A_CUT) == 0
 
     first = np.flatnonzero(begins)
     after = np.append(first[1:], len(starts))

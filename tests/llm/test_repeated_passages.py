@@ -60,3 +60,26 @@ def test_repeated_rows_shared_ids_and_empty_tables(spark):
     assert len(got) == 4 and got[2] == ""
     assert sum(passage in text for text in got) in (1, 2)  # the repeated row counts as one document
     assert remove_repeated_passages(table(spark, [])).count() == 0
+
+
+def test_against_all_word_runs(spark):
+    """Passages that begin and end within sentences, held against every run of 20 words seen before."""
+    passages = [" ".join(prose(8)).split()[3:][: rng.randint(51, 60)] for _ in range(40)]
+    rows = []
+    for i in range(120):
+        before, after = (" ".join(prose(4)).split() for _ in range(2))
+        rows.append((i, " ".join(before[:-5] + passages[i % 40] + after[5:]), None))
+    cut = {i: set() for i, _, _ in rows}
+    for r in repeated_passages(table(spark, rows)).collect():
+        text = rows[r.doc_id][1]
+        cut[r.doc_id] |= set(range(len(text[: r.start].split()), len(text[: r.end].split())))
+    seen, shares = set(), []
+    for i, text, _ in rows:
+        words = [w.strip(".").lower() for w in text.split()]
+        grams = [tuple(words[at : at + 20]) for at in range(len(words) - 19)]
+        repeated = {at + j for at, gram in enumerate(grams) if gram in seen for j in range(20)}
+        seen |= set(grams)
+        assert cut[i] <= repeated
+        if repeated:
+            shares.append(len(cut[i]) / len(repeated))
+    assert len(shares) == 80 and min(shares) > 0.3 and sum(shares) / len(shares) > 0.75

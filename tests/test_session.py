@@ -3,10 +3,11 @@
 import pytest
 
 from pulsekit import session
-from pulsekit.plans import monitoring
+from pulsekit.plans import behaviour, monitoring
 
 WRITING_JOBS = [
     (monitoring.alert_outbox_job, "backtest_outbox"),
+    (behaviour.app_events_prepare_job, "app_events_clean"),
 ]
 
 

@@ -3,11 +3,12 @@
 import pytest
 
 from pulsekit import session
-from pulsekit.plans import behaviour, monitoring
+from pulsekit.plans import behaviour, feed, monitoring
 
 WRITING_JOBS = [
     (monitoring.alert_outbox_job, "backtest_outbox"),
     (behaviour.app_events_prepare_job, "app_events_clean"),
+    (feed.daily_slices_backfill_job, "daily_user_slices_backfill"),
 ]
 
 

@@ -3,13 +3,14 @@
 import pytest
 
 from pulsekit import session
-from pulsekit.plans import behaviour, feed, monitoring
+from pulsekit.plans import behaviour, experiments, feed, monitoring
 
 WRITING_JOBS = [
     (monitoring.alert_outbox_job, "backtest_outbox"),
     (behaviour.app_events_prepare_job, "app_events_clean"),
     (feed.daily_slices_backfill_job, "daily_user_slices_backfill"),
     (feed.daily_user_slices_etl_job, "daily_user_slices"),
+    (experiments.experiment_prepare_job, "experiment"),
 ]
 
 

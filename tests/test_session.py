@@ -11,6 +11,7 @@ WRITING_JOBS = [
     (feed.daily_slices_backfill_job, "daily_user_slices_backfill"),
     (feed.daily_user_slices_etl_job, "daily_user_slices"),
     (experiments.experiment_prepare_job, "experiment"),
+    (monitoring.drop_alert_messages_job, "alert_outbox"),
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from pulsekit import session
-from pulsekit.plans import behaviour, experiments, feed, monitoring
+from pulsekit.plans import attributes, behaviour, experiments, feed, monitoring
 
 WRITING_JOBS = [
     (monitoring.alert_outbox_job, "backtest_outbox"),
@@ -12,6 +12,7 @@ WRITING_JOBS = [
     (feed.daily_user_slices_etl_job, "daily_user_slices"),
     (experiments.experiment_prepare_job, "experiment"),
     (monitoring.drop_alert_messages_job, "alert_outbox"),
+    (attributes.daily_slices_as_of_job, "daily_slices_as_of"),
 ]
 
 

@@ -13,6 +13,7 @@ WRITING_JOBS = [
     (experiments.experiment_prepare_job, "experiment"),
     (monitoring.drop_alert_messages_job, "alert_outbox"),
     (attributes.daily_slices_as_of_job, "daily_slices_as_of"),
+    (feed.kpi_digest_job, "kpi_outbox"),
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from pulsekit import session
-from pulsekit.plans import attributes, behaviour, experiments, feed, monitoring
+from pulsekit.plans import attributes, behaviour, experiments, feed, listings, monitoring
 
 WRITING_JOBS = [
     (monitoring.alert_outbox_job, "backtest_outbox"),
@@ -14,6 +14,7 @@ WRITING_JOBS = [
     (monitoring.drop_alert_messages_job, "alert_outbox"),
     (attributes.daily_slices_as_of_job, "daily_slices_as_of"),
     (feed.kpi_digest_job, "kpi_outbox"),
+    (listings.listings_clean_job, "listings"),
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from pulsekit import session
-from pulsekit.plans import attributes, behaviour, experiments, feed, listings, monitoring
+from pulsekit.plans import attributes, behaviour, experiments, feed, listings, marketing, monitoring
 
 WRITING_JOBS = [
     (monitoring.alert_outbox_job, "backtest_outbox"),
@@ -15,6 +15,7 @@ WRITING_JOBS = [
     (attributes.daily_slices_as_of_job, "daily_slices_as_of"),
     (feed.kpi_digest_job, "kpi_outbox"),
     (listings.listings_clean_job, "listings"),
+    (marketing.marketing_ingest_job, "marketing"),
 ]
 
 

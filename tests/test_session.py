@@ -16,6 +16,7 @@ WRITING_JOBS = [
     (feed.kpi_digest_job, "kpi_outbox"),
     (listings.listings_clean_job, "listings"),
     (marketing.marketing_ingest_job, "marketing"),
+    (marketing.marketing_payback_report_job, "marketing/payback_report"),
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from pulsekit import session
-from pulsekit.plans import attributes, behaviour, experiments, feed, listings, marketing, monitoring
+from pulsekit.plans import attributes, behaviour, experiments, feed, listings, marketing, monitoring, pages
 
 WRITING_JOBS = [
     (monitoring.alert_outbox_job, "backtest_outbox"),
@@ -17,6 +17,7 @@ WRITING_JOBS = [
     (listings.listings_clean_job, "listings"),
     (marketing.marketing_ingest_job, "marketing"),
     (marketing.marketing_payback_report_job, "marketing/payback_report"),
+    (pages.place_records_job, "places/rejected"),
 ]
 
 

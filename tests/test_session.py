@@ -18,6 +18,7 @@ WRITING_JOBS = [
     (marketing.marketing_ingest_job, "marketing"),
     (marketing.marketing_payback_report_job, "marketing/payback_report"),
     (pages.place_records_job, "places/rejected"),
+    (behaviour.sessions_export_job, "sessions_export"),
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from pulsekit import session
-from pulsekit.plans import attributes, behaviour, experiments, feed, listings, marketing, monitoring, pages
+from pulsekit.plans import attributes, behaviour, experiments, feed, listings, marketing, monitoring, pages, payback
 
 WRITING_JOBS = [
     (monitoring.alert_outbox_job, "backtest_outbox"),
@@ -19,6 +19,7 @@ WRITING_JOBS = [
     (marketing.marketing_payback_report_job, "marketing/payback_report"),
     (pages.place_records_job, "places/rejected"),
     (behaviour.sessions_export_job, "sessions_export"),
+    (payback.payback_losses_job, "marketing/payback_losses"),
 ]
 
 

@@ -20,6 +20,7 @@ WRITING_JOBS = [
     (pages.place_records_job, "places/rejected"),
     (behaviour.sessions_export_job, "sessions_export"),
     (payback.payback_losses_job, "marketing/payback_losses"),
+    (pages.place_records_export_job, "places/export"),
 ]
 
 

@@ -21,6 +21,7 @@ WRITING_JOBS = [
     (behaviour.sessions_export_job, "sessions_export"),
     (payback.payback_losses_job, "marketing/payback_losses"),
     (pages.place_records_export_job, "places/export"),
+    (pages.vacancy_crawl_job, "vacancies_to_fetch"),
 ]
 
 

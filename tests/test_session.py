@@ -3,7 +3,7 @@
 import pytest
 
 from pulsekit import session
-from pulsekit.plans import attributes, behaviour, experiments, feed, listings, marketing, monitoring, pages, payback
+from pulsekit.plans import attributes, behaviour, experiments, feed, growth, listings, marketing, monitoring, pages, payback
 
 WRITING_JOBS = [
     (monitoring.alert_outbox_job, "backtest_outbox"),
@@ -22,6 +22,7 @@ WRITING_JOBS = [
     (payback.payback_losses_job, "marketing/payback_losses"),
     (pages.place_records_export_job, "places/export"),
     (pages.vacancy_crawl_job, "vacancies_to_fetch"),
+    (growth.weekly_user_growth_job, "weekly_users"),
 ]
 
 

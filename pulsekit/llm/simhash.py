@@ -24,7 +24,7 @@ SEED = 42
 REACH = 2
 HALF = 32
 BLOCK = 1 << 16
-# Members of a signature up to which they are compared one by one; larger groups are split by further deletions.
+# Members of a signature up to which they are compared one by one; those of larger groups meet at their neighbours.
 FEW = 16
 
 
@@ -93,9 +93,10 @@ def _links(prints: DataFrame) -> DataFrame:
     groups = signatures.groupBy("signature").agg(F.count("*").alias("members"), F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"))
     # Where the deleted bit doesn't vary, the members agree in the whole half and meet under that signature too.
     useful = deleted.isNull() | (F.expr("shiftrightunsigned(varying, deleted)").bitwiseAND(F.lit(1)) == 1)
-    shared = materialize(groups.where("members > 1").withColumn("deleted", deleted).where(useful))
+    shared = materialize(groups.where("members > 1").withColumn("deleted", deleted).where(useful).select("signature", "members"))
     entries = materialize(signatures.join(shared, "signature"))
-    return _compared(entries.where(F.col("members") <= FEW)).union(_split(entries.where(F.col("members") > FEW))).distinct()
+    crowded = entries.where(F.col("members") > FEW).select("fingerprint").distinct()
+    return _compared(entries.where(F.col("members") <= FEW)).union(_met(crowded)).distinct()
 
 
 def _compared(entries: DataFrame) -> DataFrame:
@@ -105,20 +106,21 @@ def _compared(entries: DataFrame) -> DataFrame:
     return groups.select(F.explode("all").alias("a"), "all").select("a", F.explode(F.filter("all", near)).alias("b"))
 
 
-def _split(entries: DataFrame) -> DataFrame:
-    """Links within large groups: delete any two bits that vary there, and what agrees then is linked.
+def _neighbours(prints: DataFrame) -> DataFrame:
+    """``fingerprint, neighbour``: every fingerprint itself and with each single bit changed."""
+    changes = F.array(F.lit(0).cast("long"), *[F.expr(f"shiftleft(1L, {bit})") for bit in range(2 * HALF)])
+    return prints.select("fingerprint", F.explode(changes).alias("change")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("neighbour")
+    )
+
 
-    At most four fingerprints agree outside two bits, so no group is large any more, and no pairs of
-    a large group are formed.
+def _met(prints: DataFrame) -> DataFrame:
+    """Links between members of large groups, without forming their pairs.
+
+    Fingerprints that differ in at most two bits have a neighbour in common, and all that share one
+    differ in at most two bits. So each makes 65 rows, however large its group, and no more than 65 meet.
     """
-    bits = F.expr("filter(sequence(0, 63), b -> (shiftrightunsigned(varying, b) & 1) = 1)")
-    masks = F.expr(
-        "flatten(transform(if(deleted is null, bits, array(deleted)), x -> "
-        "transform(filter(bits, y -> deleted is not null or y >= x), y -> shiftleft(1L, x) | shiftleft(1L, y))))"
-    )
-    rest = lambda mask: F.col("fingerprint").bitwiseAND(F.bitwise_not(mask))
-    cut = entries.withColumn("bits", bits).select("fingerprint", F.explode(masks).alias("mask"))
-    groups = cut.groupBy("mask", rest(F.col("mask")).alias("rest")).agg(F.collect_set("fingerprint").alias("all")).where(F.size("all") > 1)
+    groups = _neighbours(prints).groupBy("neighbour").agg(F.collect_set("fingerprint").alias("all")).where(F.size("all") > 1)
     return groups.select(F.array_min("all").alias("a"), F.explode("all").alias("b")).where("a <> b")
 
 

@@ -46,6 +46,14 @@ def test_links_of_crowded_fingerprints(spark, monkeypatch, few):
     assert smallest_reachable(signed, links) == smallest_reachable(signed, near)
 
 
+def test_a_fingerprint_makes_few_rows_however_crowded(spark):
+    """Bits that vary in a large group must not multiply its rows."""
+    near = [1 << a | 1 << b for a in range(30) for b in range(a)]
+    neighbours = simhash._neighbours(spark.createDataFrame([(p,) for p in near], "fingerprint long"))
+    assert neighbours.count() == 65 * len(near)
+    assert neighbours.groupBy("neighbour").count().agg({"count": "max"}).first()[0] <= 65
+
+
 def test_odd_rows(spark):
     rows = [(5, None, "x"), (3, "", "x"), (3, "", "y"), (None, "a b c", "x"), (None, None, None), (7, "a b c", "z"), (7, "p q r s t", "z"), (9, "A\tb\nC", "z")]
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string, component_id string"))

@@ -7,9 +7,10 @@ import functools
 import hashlib
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, chain, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ LONGEST = 40
 ID_BITS = 20
 MERGED_TOGETHER = 10_000
 BARRIER = b"\xff"
+NO_MERGE = MERGED_AWAY = -1
 
 
 def _key(piece: str) -> str:
@@ -39,16 +41,18 @@ class RankQueue:
     find-first-set on two integers, however many positions wait.
     """
 
-    def __init__(self, positions: Iterable[tuple[int, int | None]]) -> None:
+    def __init__(self, ranks: np.ndarray) -> None:
+        """``ranks`` has the merge rank of every position, ``NO_MERGE`` where there is none."""
         self.buckets: dict[int, list[int]] = {}
         self.leaves: dict[int, int] = {}
         self.top = 0
-        buckets = self.buckets
-        for position, rank in positions:
-            if rank in buckets:
-                buckets[rank].append(position)
-            elif rank is not None:
-                self.open(rank, position)
+        positions = np.flatnonzero(ranks != NO_MERGE)
+        positions = positions[np.argsort(ranks[positions], kind="stable")]
+        found, starts = np.unique(ranks[positions], return_index=True)
+        positions = positions.tolist()
+        for rank, (start, end) in zip(found.tolist(), pairwise([*starts.tolist(), len(positions)])):
+            self.open(rank, positions[start])
+            self.buckets[rank] += positions[start + 1 : end]
 
     def open(self, rank: int, position: int) -> None:
         """Start the bucket of a rank that has none."""
@@ -77,7 +81,7 @@ class ByteBpe:
             raise ValueError("this vocabulary merges a byte that no UTF-8 text has")
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(PATTERN).findall
-        self.bytes = [self.ranks[bytes([value])] for value in range(256)]
+        self.bytes = np.array([self.ranks[bytes([value])] for value in range(256)])
         # What two neighbouring tokens merge into, by both ids in one number.
         self.merged: dict[int, int] = {}
         for token, rank in self.ranks.items():
@@ -85,20 +89,23 @@ class ByteBpe:
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
                     self.merged[left << ID_BITS | right] = rank
+        # The same for two neighbouring bytes.
+        self.merged_bytes = np.array([[self.ranks.get(bytes([left, right]), NO_MERGE) for right in range(256)] for left in range(256)])
         self.known: dict[str, bytes] = {}
 
-    def merge(self, pieces: list[bytes]) -> list[bytes]:
+    def merge(self, pieces: Sequence[bytes]) -> list[bytes]:
         """Packed token ids of each pre-token: the pair with the lowest rank merges first, the leftmost on ties.
 
         All pre-tokens lie in one linked list, kept apart by a byte that merges with nothing, and share
         one queue, so each rank is looked up once for all of them.
         """
         rank_of = self.merged.get
-        text = BARRIER.join(pieces) + BARRIER
-        ids = [*map(self.bytes.__getitem__, text), self.bytes[BARRIER[0]]]
-        after, before = list(range(1, len(text) + 2)), list(range(-1, len(text) + 1))
-        waiting = [rank_of(left << ID_BITS | right) for left, right in pairwise(ids)]
-        queue = RankQueue(enumerate(waiting))
+        text = np.frombuffer(BARRIER.join(pieces) + BARRIER * 2, np.uint8)
+        ids = self.bytes[text].tolist()
+        after, before = list(range(1, len(text) + 1)), list(range(-1, len(text)))
+        ranks = self.merged_bytes[text[:-1], text[1:]]
+        waiting = ranks.tolist()
+        queue = RankQueue(ranks)
         buckets, start = queue.buckets, queue.open
         while queue.top:
             rank, bucket = queue.pop()
@@ -109,6 +116,7 @@ class ByteBpe:
                 end = after[at] = after[gone]
                 before[end] = at
                 waiting[gone] = None
+                ids[gone] = MERGED_AWAY
                 ids[at] = rank
                 smaller = False
                 waiting[at] = pair = rank_of(rank << ID_BITS | ids[end])
@@ -136,27 +144,25 @@ class ByteBpe:
                         buckets[rank] += rest[1:]
                     break
 
-        out, at = [], 0
-        for piece in pieces:
-            of_piece, end = [], at + len(piece)
-            while at < end:
-                of_piece.append(ids[at])
-                at = after[at]
-            out.append(array("I", of_piece).tobytes())
-            at = end + 1
-        return out
+        left = np.array(ids[:-1])
+        left = left[left != MERGED_AWAY].astype(np.uint32)
+        ends = np.flatnonzero(left == self.bytes[BARRIER[0]])
+        packed, size = left.tobytes(), left.itemsize
+        return [packed[(start + 1) * size : end * size] for start, end in pairwise([-1, *ends.tolist()])]
 
     def _learn(self, pieces: set[str]) -> None:
-        new = [piece for piece in pieces if _key(piece) not in self.known]
-        rest = []
-        for piece in new:
-            rank = self.ranks.get(piece.encode())
-            if rank is None:
-                rest.append(piece)
-            else:
-                self.known[_key(piece)] = array("I", (rank,)).tobytes()
-        for some in batched(rest, MERGED_TOGETHER):
-            self.known.update(zip(map(_key, some), self.merge([piece.encode() for piece in some])))
+        rest = {}
+        for piece in pieces:
+            key = _key(piece)
+            if key not in self.known:
+                rank = self.ranks.get(encoded := piece.encode())
+                if rank is None:
+                    rest[key] = encoded
+                else:
+                    self.known[key] = array("I", (rank,)).tobytes()
+        for some in batched(rest.items(), MERGED_TOGETHER):
+            keys, encoded = zip(*some)
+            self.known.update(zip(keys, self.merge(encoded)))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of whole texts.

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import os
+from array import array
 
 import pytest
 import sentencepiece
@@ -42,6 +43,24 @@ def test_ids_equal_the_library_and_decode_to_the_text(library, texts):
         assert bpe.decode(ids) == source.encode()
 
 
+def test_neighbouring_bytes_are_looked_up_together(library, monkeypatch):
+    """Single look-ups are for merged tokens only; most words of a corpus are rare, and their bytes are many."""
+    looked_up = []
+
+    class Merged(dict):
+        def get(self, pair):
+            looked_up.append(pair)
+            return super().get(pair)
+
+    bpe = tokenizer(read_vocabulary(RANKS))
+    monkeypatch.setattr(bpe, "merged", Merged(bpe.merged))
+    words = ["qxzjvk" * 5, "thheingble", "ciónmirabo"]
+    merged = bpe.merge([word.encode() for word in words])
+    assert [array("I", ids).tolist() for ids in merged] == [library.encode_ordinary(word) for word in words]
+    gone = sum(len(word.encode()) for word in words) - sum(len(ids) // 4 for ids in merged)
+    assert len(looked_up) <= 2 * gone
+
+
 @settings(max_examples=400, deadline=None)
 @given(text)
 def test_counts_equal_the_library(pieces, source):
